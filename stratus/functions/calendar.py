@@ -37,14 +37,19 @@ def is_weekend_calendar(d: Column) -> Column:
     return F.dayofweek(d).isin(*CALENDAR_WEEKEND_DAYS)
 
 
+def calendar_part_columns(d: Column) -> dict[str, Column]:
+    """Named calendar parts of a date, as bigint columns."""
+    return {
+        "year": F.year(d).cast("bigint"),
+        "quarter": F.quarter(d).cast("bigint"),
+        "month": F.month(d).cast("bigint"),
+        "day": F.dayofmonth(d).cast("bigint"),
+        "week": sunday_week(d),
+        "dayofweek": day_of_week(d),
+        "dayofyear": F.dayofyear(d).cast("bigint"),
+    }
+
+
 def calendar_parts(d: Column, suffix: str = "") -> list[Column]:
     """year, quarter, month, day, week, dayofweek, dayofyear as bigint."""
-    return [
-        F.year(d).cast("bigint").alias(f"year{suffix}"),
-        F.quarter(d).cast("bigint").alias(f"quarter{suffix}"),
-        F.month(d).cast("bigint").alias(f"month{suffix}"),
-        F.dayofmonth(d).cast("bigint").alias(f"day{suffix}"),
-        sunday_week(d).alias(f"week{suffix}"),
-        day_of_week(d).alias(f"dayofweek{suffix}"),
-        F.dayofyear(d).cast("bigint").alias(f"dayofyear{suffix}"),
-    ]
+    return [c.alias(f"{name}{suffix}") for name, c in calendar_part_columns(d).items()]

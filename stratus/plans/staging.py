@@ -41,25 +41,30 @@ STAGE_COLUMNS = (
 SLOTS_PER_DAY = 24
 
 
-def parse_payloads(raw: DataFrame) -> DataFrame:
+def parse_payloads(raw: DataFrame, carry=(), extra_series: bool = False) -> DataFrame:
     """One row per raw row: typed site fields and the three hourly arrays as text.
 
     Repeated rows are kept.  NULL, empty, unparseable or non-object payloads
-    give NULL in every parsed column.
+    give NULL in every parsed column.  ``carry`` names raw columns to pass
+    through; ``extra_series`` adds the optional wind series and its unit.
     """
     p = F.col("_payload")
+    extra = []
+    if extra_series:
+        extra = [p["hourly"]["wind_speed_10m"].alias("hourly_wind_array"),
+                 p["hourly_units"]["wind_speed_10m"].alias("hourly_units_wind_speed_10m")]
     return (
-        raw.select("fetch_time", "insertion_source",
+        raw.select("fetch_time", "insertion_source", *carry,
                    parse_payload(F.col("raw_json_response")).alias("_payload"))
         .select(
             "fetch_time", "insertion_source", *site_columns(p),
             p["hourly"]["time"].alias("hourly_time_array"),
             p["hourly"]["temperature_2m"].alias("hourly_temperature_array"),
             p["hourly"]["precipitation_probability"].alias("hourly_precipitation_array"),
+            *extra, *carry,
         )
     )
 
-
 def normalize_payload_text(raw: DataFrame) -> DataFrame:
     """Rewrite Python-literal payloads as JSON; JSON and junk pass unchanged."""
     text = F.col("raw_json_response")
@@ -84,7 +89,7 @@ def unnest_payload_hours(parsed: DataFrame, length: int = SLOTS_PER_DAY,
     )
 
 
-def stage_parsed(parsed: DataFrame) -> DataFrame:
+def stage_parsed(parsed: DataFrame, carry=()) -> DataFrame:
     """Typed staging rows from ``parse_payloads`` output.
 
     Each parsed row gives exactly 24 rows.  ``local_date`` is the date of the
@@ -92,11 +97,12 @@ def stage_parsed(parsed: DataFrame) -> DataFrame:
     are the labels' UTC instants in the payload's zone.  An unknown zone or a
     bad label gives NULL.  ``utc_offset_seconds`` is carried, not used.
 
-    ``_zone_ok`` is computed once per payload rather than once per hour.
+    ``_zone_ok`` is computed once per payload rather than once per hour;
+    ``carry`` names parsed columns to keep on every hour row.
     """
     with_zone = parsed.withColumn("_zone_ok", zone_is_valid(F.col("timezone")))
     hours = unnest_payload_hours(
-        with_zone, keep=["fetch_time", "insertion_source", *SITE_COLUMNS, "_zone_ok"])
+        with_zone, keep=["fetch_time", "insertion_source", *SITE_COLUMNS, "_zone_ok", *carry])
     zone, ok = F.col("timezone"), F.col("_zone_ok")
     local_actual = parse_label(F.col("time_actual"))
     local_forecast = parse_label(F.col("time_forecast"))
@@ -112,6 +118,7 @@ def stage_parsed(parsed: DataFrame) -> DataFrame:
         F.col("precipitation_forecast").try_cast("bigint").alias(
             "precipitation_probability_forecast"),
         ok.alias("_zone_ok"),
+        *carry,
     )
 
 
