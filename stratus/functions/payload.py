@@ -14,6 +14,12 @@ so one bad cell nulls that cell only rather than the whole array.
 
 from __future__ import annotations
 
+import ast
+import json
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -108,21 +114,52 @@ def payload_form(text: Column) -> Column:
         & F.json_object_keys(F.to_json(variant)).isNotNull()
     )
     return (
-        F.when(text.isNull() | (F.trim(text) == ""), F.lit("invalid"))
+        F.when(text.isNull() | text.rlike(r"^\s*$"), F.lit("invalid"))
         .when(is_json, F.lit("json"))
         .when(is_python_object, F.lit("python"))
         .otherwise(F.lit("invalid"))
     )
 
 
+def _python_literal_to_json(texts: pd.Series) -> pd.Series:
+    """JSON text for each Python-literal object; None for anything else.
+
+    ``ast.literal_eval`` reads only literals (no code runs) and ``json.dumps``
+    writes floats in the same shortest form ``repr`` used, so every number
+    keeps the text it was stored with.
+    """
+    def convert(text):
+        if not isinstance(text, str) or not text.lstrip().startswith("{'"):
+            return None
+        try:
+            value = ast.literal_eval(text)
+        except (ValueError, SyntaxError, MemoryError, RecursionError, TypeError):
+            return None
+        if not isinstance(value, dict):
+            return None
+        try:
+            return json.dumps(value, ensure_ascii=False, allow_nan=False)
+        except (TypeError, ValueError):
+            return None
+
+    return texts.map(convert)
+
+
+# Ship the helper by value, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+python_literal_to_json = F.pandas_udf(_python_literal_to_json, StringType())
+
+
 def normalized_json(text: Column) -> Column:
     """Standard JSON text for a payload.
 
-    JSON text is returned byte for byte; a Python-literal object is parsed
-    and re-serialised as JSON; anything else is returned unchanged.
+    JSON text is returned byte for byte; a Python-literal object is rewritten
+    as JSON by an Arrow-batched helper (falling back to the JVM's own
+    re-serialisation); anything else is returned unchanged.
     """
     form = payload_form(text)
-    return F.when(form == "python", F.to_json(parse_any(text))).otherwise(text)
+    converted = F.coalesce(python_literal_to_json(text), F.to_json(parse_any(text)))
+    return F.when(form == "python", converted).otherwise(text)
 
 
 def cast_double(c: Column) -> Column:

@@ -79,7 +79,7 @@ def segment_ordered(df: DataFrame, keys: Sequence[str], bucket: Column,
     w_bucket = Window.partitionBy(*keys).orderBy("_bucket")
     prev_bucket = last.select(*part, F.lag("_last").over(w_bucket).alias("_prev_last"))
 
-    with_prev = tagged.join(prev_bucket, on=part, how="left")
+    with_prev = _join_null_safe(tagged, prev_bucket, part)
     first_in_bucket = F.row_number().over(w_in) == 1
     prev = {c: F.when(first_in_bucket, F.col("_prev_last")[c]).otherwise(F.lag(c).over(w_in))
             for c in compare}
@@ -94,6 +94,17 @@ def segment_ordered(df: DataFrame, keys: Sequence[str], bucket: Column,
     offsets = opened.select(*part, F.coalesce(F.sum("_opened").over(w_before), F.lit(0))
                             .alias("_offset"))
     running = F.sum("_opens").over(w_in.rowsBetween(Window.unboundedPreceding, 0))
-    return (flagged.join(offsets, on=part, how="left")
+    return (_join_null_safe(flagged, offsets, part)
             .withColumn(segment_col, (F.col("_offset") + running).cast("bigint"))
             .drop("_opens", "_offset", "_bucket"))
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join on ``on`` where NULL keys match each other."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in on],
+                           *[c for c in right.columns if c not in on])
+    cond = None
+    for c in on:
+        term = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, "left").drop(*[f"_r_{c}" for c in on])

@@ -66,7 +66,7 @@ def quarantine_reason(text: Column) -> Column:
     for k in REQUIRED_SITE_KEYS:
         missing_site = missing_site | ~s[f"has_{k}"]
     return (
-        F.when(text.isNull() | (F.trim(text) == ""), F.lit("empty"))
+        F.when(text.isNull() | text.rlike(r"^\s*$"), F.lit("empty"))
         .when(~F.coalesce(s["is_object"], F.lit(False)), F.lit("unparseable"))
         .when(s["has_error"], F.lit("api_error"))
         .when(~s["has_hourly"] | any_missing_series, F.lit("missing_hourly"))
