@@ -6,9 +6,9 @@ lists.  Older loaders stored the Python ``repr`` of the response instead of
 JSON (single quotes, ``None``, ``True``, ``False``), so the raw store holds
 both forms.
 
-Everything here runs inside the JVM: the Python-literal tokens are rewritten
-with regular expressions and the text is parsed once by ``from_json`` with
-every leaf read as a string.  Casting happens afterwards with ``try_cast``,
+Everything on the read path runs inside the JVM: the Python-literal tokens
+are rewritten by substring replacement and the text is parsed once by
+``from_json`` with every leaf read as a string.  Casting happens afterwards with ``try_cast``,
 so one bad cell nulls that cell only rather than the whole array.
 """
 
@@ -60,13 +60,13 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-# A Python literal token standing as a value: after ``[``, ``,`` or ``:``
-# (optionally one space) and before ``,``, ``]`` or ``}``.  Text inside a
-# string such as ``'a, None, b'`` would also match; payload strings (zone
-# names, unit labels, error reasons) do not hold such text.
-_VALUE_BEFORE = r"(?<=[\[,:] ?)"
-_VALUE_AFTER = r"(?=\s*[,\]}])"
+# A Python repr separates list items with ", " and keys from values with
+# ": ", so a None/True/False value always follows "[", ", " or ": ".  Plain
+# substring replacement (no regular expression) rewrites those spots.  Text
+# inside a string such as 'a, None' would be rewritten too; payload strings
+# (zone names, unit labels, hour labels, error reasons) do not hold such text.
 PYTHON_TOKENS = {"None": "null", "True": "true", "False": "false"}
+_VALUE_PREFIXES = ("[", ", ", ": ")
 
 
 def looks_python_literal(text: Column) -> Column:
@@ -78,11 +78,16 @@ def python_to_json_tokens(text: Column) -> Column:
     """Rewrite ``None``/``True``/``False`` value tokens of a Python literal.
 
     Quotes are left alone: the JSON reader accepts single-quoted strings.
-    Text that does not look like a Python literal passes through unchanged.
+    Text that does not look like a Python literal passes through unchanged;
+    the boolean rewrites only run on text that holds such a token.
     """
     fixed = text
     for token, replacement in PYTHON_TOKENS.items():
-        fixed = F.regexp_replace(fixed, _VALUE_BEFORE + token + _VALUE_AFTER, replacement)
+        step = fixed
+        for prefix in _VALUE_PREFIXES:
+            step = F.replace(step, F.lit(prefix + token), F.lit(prefix + replacement))
+        fixed = step if token == "None" else F.when(F.contains(fixed, F.lit(token)), step) \
+            .otherwise(fixed)
     return F.when(looks_python_literal(text), fixed).otherwise(text)
 
 

@@ -73,7 +73,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "forecast_raw")
+    """The raw payload table, spread over the cluster for parsing."""
+    return spread_for_parsing(read_table(spark, tables_dir, "forecast_raw"))
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan has fewer splits.
+
+    Parsing payloads costs far more CPU than reading them, and a few large
+    Parquet row groups can leave most cores idle.  A large raw store already
+    has more splits than cores and is left as it is; a small one is spread
+    with a cheap round-robin exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def land_payloads(payloads: DataFrame, source: str | None = None,

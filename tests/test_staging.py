@@ -156,7 +156,8 @@ def test_normalized_text_parses_the_same(spark, odd_tables):
 
 
 def test_staging_plan_has_no_shuffle_or_python(spark, small_tables):
-    plan = staging.stage_hourly(read_raw(spark, small_tables))._jdf.queryExecution() \
-        .executedPlan().toString()
+    from stratus.sources.raw import read_table
+    raw = read_table(spark, small_tables, "forecast_raw")
+    plan = staging.stage_hourly(raw)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
