@@ -28,7 +28,7 @@ from stratus.operators.upsert import upsert
 from stratus.plans import (
     analytics, approx, forecasts, incremental, ingestion, models, quality, reports, staging, star,
 )
-from stratus.session import scratch_dir
+from stratus.session import reliable_checkpoint, scratch_dir
 from stratus.sources.raw import append_raw, read_raw, read_raw_store, read_table, table_path
 from stratus.sources.tables import Warehouse
 
@@ -78,6 +78,11 @@ def _site_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.site_days(_enriched(_raw(spark, tables_dir)))
 
 
+def _parsed_once(raw: DataFrame, carry=()) -> DataFrame:
+    """Parsed payloads, computed once for jobs that derive several layers."""
+    return reliable_checkpoint(staging.parse_payloads(raw, carry=carry))
+
+
 def _distinct_parsed(spark: SparkSession, tables_dir: str, extra_series: bool = False) -> DataFrame:
     raw = forecasts.distinct_raw(_raw(spark, tables_dir))
     parsed = staging.parse_payloads(raw, carry=("fetch_fingerprint",), extra_series=extra_series)
@@ -196,8 +201,7 @@ def weekend_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dimension_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging rows with date, location and units keys found by equality joins."""
-    raw = _raw(spark, tables_dir)
-    parsed = staging.parse_payloads(raw)
+    parsed = _parsed_once(_raw(spark, tables_dir))
     stage = staging.with_local_dates(staging.stage_parsed(parsed))
     looked = star.lookup_keys(stage, star.dim_date(stage), star.dim_location(parsed),
                               star.dim_units(parsed))
@@ -212,8 +216,7 @@ def latest_per_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def star_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows with coordinates and the actual date attached by key joins."""
-    raw = _raw(spark, tables_dir)
-    parsed = staging.parse_payloads(raw)
+    parsed = _parsed_once(_raw(spark, tables_dir))
     stage = staging.stage_parsed(parsed)
     return star.star_join(star.fact_readings(stage), star.dim_location(parsed),
                           star.dim_date(stage))
@@ -232,7 +235,7 @@ def check_unique_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _layers(raw: DataFrame, run_ts: str = FULL_BUILD_RUN_TS) -> dict[str, DataFrame]:
-    parsed = staging.parse_payloads(raw)
+    parsed = _parsed_once(raw)
     stage = staging.stage_parsed(parsed)
     enriched = star.enriched_fact(stage)
     return {
@@ -254,7 +257,7 @@ def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layer_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts per local date at staging, fact and mart."""
     raw = forecasts.distinct_raw(_raw(spark, tables_dir))
-    stage = staging.stage_parsed(staging.parse_payloads(raw, carry=("fetch_fingerprint",)),
+    stage = staging.stage_parsed(_parsed_once(raw, carry=("fetch_fingerprint",)),
                                  carry=("fetch_fingerprint",))
     enriched = star.enriched_fact(stage)
     mart = star.daily_trends(enriched, FULL_BUILD_RUN_TS)
@@ -313,7 +316,7 @@ def upsert_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _full_build(wh: Warehouse, raw: DataFrame, run_ts: str) -> None:
     """Build every stored layer from ``raw``, replacing earlier contents."""
-    parsed = staging.parse_payloads(raw)
+    parsed = _parsed_once(raw)
     stage = staging.stage_parsed(parsed)
     wh.overwrite("dim_date", star.dim_date(stage))
     wh.overwrite("dim_location", star.dim_location(parsed))
@@ -375,8 +378,7 @@ def run_daily_refresh(wh: Warehouse, raw: DataFrame, as_of: str, run_ts: str) ->
     readings in the lookback and rewrites only their local-date partitions;
     the mart recomputes whole recent days and rewrites only their partitions.
     """
-    parsed = staging.parse_payloads(raw.drop("fetch_date") if "fetch_date" in raw.columns
-                                    else raw)
+    parsed = _parsed_once(raw.drop("fetch_date") if "fetch_date" in raw.columns else raw)
     stage = staging.stage_parsed(parsed)
     refreshed = {}
     for name, build, source in (("date", star.dim_date, stage),
@@ -511,8 +513,7 @@ def split_site_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def null_key_collisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings losing their location key through NULL attributes, per date."""
-    stage = star.resolve_keys(staging.stage_parsed(staging.parse_payloads(
-        _raw(spark, tables_dir))))
+    stage = star.resolve_keys(staging.stage_parsed(_parsed_once(_raw(spark, tables_dir))))
     return analytics.null_key_collisions(stage, star.enriched_fact(stage))
 
 

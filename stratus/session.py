@@ -64,3 +64,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where several outputs are derived from one expensive input (parsed
+    payloads), so the input is computed once.  The copy lives on storage
+    every executor can reach, so losing an executor does not lose it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -119,9 +119,11 @@ def append_raw(raw: DataFrame, raw_dir: str) -> None:
     """Append a landed batch to the raw store, partitioned by fetch date.
 
     Append only: earlier files are never rewritten, so landing the same batch
-    twice stores every row twice.
+    twice stores every row twice.  Rows are grouped by fetch date first, so
+    each date folder gets few, large files.
     """
-    (with_fetch_date(raw).write.mode("append").partitionBy("fetch_date").parquet(raw_dir))
+    (with_fetch_date(raw).hint("rebalance", "fetch_date")
+     .write.mode("append").partitionBy("fetch_date").parquet(raw_dir))
 
 
 def read_raw_store(spark: SparkSession, raw_dir: str, since_fetch_date=None,

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +78,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    written: set = field(default_factory=set)
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "warehouse") -> Warehouse:
@@ -88,12 +89,15 @@ class Warehouse:
         return os.path.join(self.root, name)
 
     def exists(self, name: str) -> bool:
-        """True when the layer has been written."""
+        """True when the layer has been written (remembered once known)."""
+        if name in self.written:
+            return True
         try:
             self.spark.read.schema(LAYERS[name][0]).parquet(self.path(name)).limit(0).collect()
-            return True
         except AnalysisException:
             return False
+        self.written.add(name)
+        return True
 
     def read(self, name: str) -> DataFrame:
         """Read a stored layer with its declared schema (empty if absent)."""
@@ -119,6 +123,7 @@ class Warehouse:
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(self.path(name))
+        self.written.add(name)
 
     def overwrite_partitions(self, name: str, df: DataFrame) -> None:
         """Replace only the partitions ``df`` holds rows for."""
@@ -127,6 +132,7 @@ class Warehouse:
         (_clustered(rows, part).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self.path(name)))
+        self.written.add(name)
 
     def read_partitions(self, name: str, values: DataFrame) -> DataFrame:
         """Stored rows of the partitions listed in ``values`` (one column).
@@ -146,14 +152,14 @@ class Warehouse:
 def _clustered(df: DataFrame, part: str | None) -> DataFrame:
     """Group rows for storage: by partition column, then by the clustering key.
 
-    Range partitioning on (partition column, clustering key, row key) spreads
-    even a very large single date over several tasks and files, and each
-    file comes out sorted by the clustering key.
+    A rebalance on the partition column lets adaptive execution split a
+    very large date over several tasks (and files) and merge small ones, with
+    no sampling pass over the input; each file comes out sorted by the
+    clustering key.
     """
     if part == "local_date":
-        return (df.repartitionByRange("local_date", "date_sk", "weather_reading_sk")
-                .sortWithinPartitions("local_date", "date_sk"))
+        return df.hint("rebalance", "local_date").sortWithinPartitions("local_date", "date_sk")
     if part == "reading_date":
-        return (df.repartitionByRange("reading_date", "trend_id")
-                .sortWithinPartitions("reading_date", "trend_id"))
+        return df.hint("rebalance", "reading_date").sortWithinPartitions("reading_date",
+                                                                          "trend_id")
     return df
