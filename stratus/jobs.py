@@ -344,16 +344,16 @@ def full_refresh_job(spark: SparkSession, tables_dir: str,
     return _layer_counts(wh)
 
 
-def _refresh(spark: SparkSession, tables_dir: str, quality_rules: bool = False) -> dict:
+def _refresh(spark: SparkSession, tables_dir: str, quality_rules: bool = False,
+             snapshot_dims: bool = False) -> dict:
     """The scheduled daily run against a warehouse built before the cutoff."""
     wh = Warehouse.fresh(spark, "daily-run")
     raw_dir = wh.path("raw")
     all_raw = _raw(spark, tables_dir)
     append_raw(all_raw.where(F.col("fetch_time") < _ts(REFRESH_CUTOFF)), raw_dir)
     _full_build(wh, read_raw_store(spark, raw_dir), TARGET_RUN_TS)
-    targets = {name: wh.read(f"dim_{name}") for name in ("date", "location", "units")}
-    old_fact = wh.read("fact_readings")
-    old_mart = wh.read("daily_trends")
+    targets = ({name: wh.snapshot(f"dim_{name}") for name in ("date", "location", "units")}
+               if snapshot_dims else {})
     # Land the day's batch.
     append_raw(all_raw.where((F.col("fetch_time") >= _ts(REFRESH_CUTOFF))
                              & (F.col("fetch_time") < _ts(REFRESH_UNTIL))), raw_dir)
@@ -367,7 +367,7 @@ def _refresh(spark: SparkSession, tables_dir: str, quality_rules: bool = False)
         report = quality.quality_report(layers, rules).withColumn(
             "run_date", F.lit(dt.date.fromisoformat(REFRESH_AS_OF)))
         report.write.mode("append").partitionBy("run_date").parquet(wh.path("quality_results"))
-    result.update(wh=wh, targets=targets, old_fact=old_fact, old_mart=old_mart)
+    result.update(wh=wh, targets=targets)
     return result
 
 
@@ -405,7 +405,7 @@ def run_daily_refresh(wh: Warehouse, raw: DataFrame, as_of: str, run_ts: str) ->
 
 def refresh_dimensions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dimension members after the daily refresh, flagged when new."""
-    r = _refresh(spark, tables_dir)
+    r = _refresh(spark, tables_dir, snapshot_dims=True)
     return incremental.dimension_changes(r["targets"], r["dims"])
 
 

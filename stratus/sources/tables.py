@@ -113,6 +113,11 @@ class Warehouse:
         df.write.mode("overwrite").parquet(tmp)
         return self.spark.read.schema(df.schema).parquet(tmp)
 
+    def snapshot(self, name: str) -> DataFrame:
+        """A copy of a layer as it is now, unaffected by later rewrites."""
+        schema, _ = LAYERS[name]
+        return self._stage_copy(self.read(name), f"snapshot-{name}").select(*schema.fieldNames())
+
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a layer whole (dimensions, full builds)."""
         schema, part = LAYERS[name]
