@@ -140,3 +140,101 @@ def match_sites_to_locations(sites: DataFrame, locations: DataFrame,
     matched = nearest_within(sites, "site_id", "latitude", "longitude",
                              locations, "latitude", "longitude", max_km)
     return sites.select("site_id").join(matched, "site_id", "left")
+
+
+# Reference SQL (DuckDB) for the request-log and registry jobs, over tables
+# registered under their own names.  Tests compare the jobs with these.
+
+INGESTION_HEALTH_SQL = """
+SELECT site_id, CAST(requested_at AS DATE) AS day,
+       COUNT(*) AS attempts,
+       COUNT(*) FILTER (WHERE status_code = 200) AS successes,
+       COUNT(*) FILTER (WHERE status_code IS DISTINCT FROM 200) AS failures,
+       COUNT(*) FILTER (WHERE status_code IS NULL) AS timeouts,
+       AVG(elapsed_ms) FILTER (WHERE status_code = 200) AS avg_success_ms,
+       COUNT(*) FILTER (WHERE status_code = 200) / COUNT(*) AS success_rate
+FROM fetch_attempts
+GROUP BY ALL
+"""
+
+LATEST_ATTEMPT_SQL = """
+SELECT site_id, attempt_id, requested_at, status_code, error_text
+FROM fetch_attempts
+QUALIFY row_number() OVER (PARTITION BY site_id
+                           ORDER BY requested_at DESC NULLS LAST,
+                                    attempt_id DESC NULLS LAST) = 1
+"""
+
+RETRY_SESSIONS_SQL = """
+WITH ordered AS (
+  SELECT *, lag(requested_at) OVER (PARTITION BY site_id
+                                    ORDER BY requested_at, attempt_id) AS prev_at
+  FROM fetch_attempts
+  WHERE requested_at IS NOT NULL
+), numbered AS (
+  SELECT *, SUM(CASE WHEN prev_at IS NULL
+                       OR requested_at - prev_at > INTERVAL 15 MINUTE THEN 1 ELSE 0 END)
+            OVER (PARTITION BY site_id ORDER BY requested_at, attempt_id
+                  ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM ordered
+)
+SELECT site_id,
+       MIN(requested_at) AS session_start,
+       MAX(requested_at) AS session_end,
+       COUNT(*) AS attempts,
+       COUNT(*) FILTER (WHERE status_code IS DISTINCT FROM 200) AS failures,
+       bool_or(coalesce(status_code = 200, false)) AS succeeded,
+       list(status_code ORDER BY requested_at, attempt_id)[-1] AS final_status
+FROM numbered
+GROUP BY site_id, session_no
+"""
+
+STALE_SITES_SQL = """
+WITH last_ok AS (
+  SELECT site_id, MAX(requested_at) AS last_success
+  FROM fetch_attempts
+  WHERE status_code = 200 AND requested_at < TIMESTAMP '2025-01-01 00:00:00'
+  GROUP BY site_id
+)
+SELECT s.site_id, s.site_name, l.last_success,
+       CAST(DATE '2024-12-31' - CAST(l.last_success AS DATE) AS INTEGER) AS days_since
+FROM weather_sites s LEFT JOIN last_ok l USING (site_id)
+WHERE s.active
+  AND (l.last_success IS NULL OR l.last_success < TIMESTAMP '2024-12-24 00:00:00')
+"""
+
+REGISTRY_ISSUES_SQL = """
+WITH dup AS (
+  SELECT latitude, longitude FROM weather_sites
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+  GROUP BY ALL HAVING COUNT(*) > 1
+), checks AS (
+  SELECT s.site_id, unnest([
+    CASE WHEN s.latitude IS NULL OR s.longitude IS NULL THEN 'missing_coordinates' END,
+    CASE WHEN s.latitude < -90 OR s.latitude > 90 THEN 'latitude_out_of_range' END,
+    CASE WHEN s.longitude < -180 OR s.longitude > 180 THEN 'longitude_out_of_range' END,
+    CASE WHEN s.timezone IS NULL THEN 'missing_timezone' END,
+    CASE WHEN s.temperature_unit IS NULL
+              OR s.temperature_unit NOT IN ('fahrenheit', 'celsius') THEN 'unknown_unit' END,
+    CASE WHEN s.site_name IS NULL OR regexp_matches(s.site_name, '^\\s*$')
+         THEN 'blank_name' END,
+    CASE WHEN regexp_matches(s.site_name, '^\\s|\\s$') THEN 'untrimmed_name' END,
+    CASE WHEN d.latitude IS NOT NULL THEN 'duplicate_coordinates' END
+  ]) AS issue
+  FROM weather_sites s LEFT JOIN dup d
+    ON s.latitude = d.latitude AND s.longitude = d.longitude
+)
+SELECT site_id, issue FROM checks WHERE issue IS NOT NULL
+"""
+
+SITE_KEYS_SQL = """
+SELECT site_id,
+       md5(concat_ws('-', coalesce(CAST(site_id AS VARCHAR), '__null__'),
+                          coalesce(site_name, '__null__'),
+                          coalesce(CAST(latitude AS VARCHAR), '__null__'),
+                          coalesce(CAST(longitude AS VARCHAR), '__null__'),
+                          coalesce(timezone, '__null__'))) AS site_key,
+       md5(concat_ws('-', coalesce(CAST(latitude AS VARCHAR), '__null__'),
+                          coalesce(CAST(longitude AS VARCHAR), '__null__'))) AS coord_key
+FROM weather_sites
+"""

@@ -227,3 +227,11 @@ def layer_reconciliation(stage_dates: DataFrame, fact: DataFrame, mart: DataFram
         F.coalesce("mart_rows", F.lit(0)).cast("bigint").alias("mart_rows"),
         F.coalesce("distinct_fetches", F.lit(0)).cast("bigint").alias("distinct_fetches"),
     )
+
+
+# Reference SQL (DuckDB) for the raw-row dedupe, over ``forecast_raw``.
+DEDUPE_RAW_SQL = """
+SELECT fetch_time, raw_json_response, insertion_source, COUNT(*) AS copies
+FROM forecast_raw
+GROUP BY ALL
+"""
