@@ -237,7 +237,7 @@ def check_unique_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _layers(raw: DataFrame, run_ts: str = FULL_BUILD_RUN_TS) -> dict[str, DataFrame]:
     parsed = _parsed_once(raw)
     stage = staging.stage_parsed(parsed)
-    enriched = star.enriched_fact(stage)
+    enriched = reliable_checkpoint(star.enriched_fact(stage))
     return {
         "stage_hourly": stage.select(*staging.STAGE_COLUMNS),
         "dim_date": star.dim_date(stage),

@@ -151,48 +151,76 @@ def check_unique(stage: DataFrame) -> DataFrame:
     return duplicate_keys(stage, ["hourly_time"], count_name="n")
 
 
+def layer_rule_counts(layer: DataFrame, not_null: list[str], unique: list[str]) -> DataFrame:
+    """One row: NULL count per ``not_null`` column, duplicated values per ``unique`` one.
+
+    Everything comes from one pass over the layer: a grouping-sets
+    aggregate with an empty set (for the NULL counts) and one set per unique
+    column (values and their counts), then a one-row summary of that.
+    """
+    null_aggs = [F.count_if(F.col(c).isNull()).alias(f"_null_{i}")
+                 for i, c in enumerate(not_null)]
+    if not unique:
+        return layer.agg(*null_aggs) if null_aggs else layer.limit(0).agg(F.count(F.lit(1)))
+    n = len(unique)
+    all_bits = (1 << n) - 1
+    grouped = layer.groupingSets([[]] + [[c] for c in unique], *unique).agg(
+        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_n"), *null_aggs)
+    summary = []
+    for i in range(len(not_null)):
+        summary.append(F.max(F.when(F.col("_gid") == all_bits, F.col(f"_null_{i}")))
+                       .alias(f"_null_{i}"))
+    for j, c in enumerate(unique):
+        gid = all_bits & ~(1 << (n - 1 - j))
+        summary.append(F.count_if((F.col("_gid") == gid) & F.col(c).isNotNull()
+                                  & (F.col("_n") > 1)).alias(f"_dup_{j}"))
+    return grouped.agg(*summary)
+
+
 def quality_report(layers: Mapping[str, DataFrame], rules: DataFrame) -> DataFrame:
     """Evaluate declared not-null and uniqueness rules against built layers.
 
     The rule table is configuration (a few dozen rows), so it is read to the
-    driver to plan one aggregate per layer for its not-null rules and one
-    duplicate count per uniqueness rule; table data never leaves the
-    executors.  A rule naming an unknown layer or column gets status
-    ``error`` and NULL failures.
+    driver to plan one pass per layer covering all of that layer's rules;
+    table data never leaves the executors.  A rule naming an unknown layer
+    or column gets status ``error`` and NULL failures.
     """
     spark = rules.sparkSession
     rule_rows = rules.select("rule_id", "model_name", "column_name", "rule_name").collect()
-    parts: list[DataFrame] = []
     by_layer: dict[str, list] = {}
     for r in rule_rows:
         by_layer.setdefault(r["model_name"], []).append(r)
+    parts: list[DataFrame] = []
     for layer_name, layer_rules in by_layer.items():
         layer = layers.get(layer_name)
         if layer is None:
             continue
         columns = set(layer.columns)
-        not_null = [r for r in layer_rules
-                    if r["rule_name"] == "not_null" and r["column_name"] in columns]
-        if not_null:
-            counts = layer.agg(*[F.count_if(F.col(r["column_name"]).isNull()).alias(f"r{i}")
-                                 for i, r in enumerate(not_null)])
-            parts.append(counts.select(F.inline(F.array(*[
-                F.struct(F.lit(r["rule_id"]).cast("bigint").alias("rule_id"),
-                         F.col(f"r{i}").cast("bigint").alias("failures"))
-                for i, r in enumerate(not_null)]))))
-        for r in layer_rules:
-            if r["rule_name"] == "unique" and r["column_name"] in columns:
-                dups = duplicate_keys(layer, [r["column_name"]]).agg(
-                    F.count(F.lit(1)).cast("bigint").alias("failures"))
-                parts.append(dups.select(F.lit(r["rule_id"]).cast("bigint").alias("rule_id"),
-                                         "failures"))
+        known = [r for r in layer_rules if r["column_name"] in columns]
+        not_null = list(dict.fromkeys(r["column_name"] for r in known
+                                      if r["rule_name"] == "not_null"))
+        unique = list(dict.fromkeys(r["column_name"] for r in known if r["rule_name"] == "unique"))
+        if not not_null and not unique:
+            continue
+        counts = layer_rule_counts(layer, not_null, unique)
+        results = []
+        for r in known:
+            if r["rule_name"] == "not_null":
+                value = F.col(f"_null_{not_null.index(r['column_name'])}")
+            elif r["rule_name"] == "unique":
+                value = F.col(f"_dup_{unique.index(r['column_name'])}")
+            else:
+                continue
+            results.append(F.struct(F.lit(r["rule_id"]).cast("bigint").alias("rule_id"),
+                                    value.cast("bigint").alias("failures")))
+        parts.append(counts.select(F.inline(F.array(*results))))
     if parts:
-        results = parts[0]
+        results_df = parts[0]
         for p in parts[1:]:
-            results = results.unionByName(p)
+            results_df = results_df.unionByName(p)
     else:
-        results = spark.createDataFrame([], "rule_id bigint, failures bigint")
-    joined = rules.join(F.broadcast(results), "rule_id", "left")
+        results_df = spark.createDataFrame([], "rule_id bigint, failures bigint")
+    joined = rules.join(F.broadcast(results_df), "rule_id", "left")
     return joined.select(
         "rule_id", "model_name", "column_name", "rule_name", "failures",
         F.when(F.col("failures").isNull(), F.lit("error"))
