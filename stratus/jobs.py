@@ -354,10 +354,13 @@ def _refresh(spark: SparkSession, tables_dir: str, quality_rules: bool = False,
     _full_build(wh, read_raw_store(spark, raw_dir), TARGET_RUN_TS)
     targets = ({name: wh.snapshot(f"dim_{name}") for name in ("date", "location", "units")}
                if snapshot_dims else {})
-    # Land the day's batch.
-    append_raw(all_raw.where((F.col("fetch_time") >= _ts(REFRESH_CUTOFF))
-                             & (F.col("fetch_time") < _ts(REFRESH_UNTIL))), raw_dir)
-    result = run_daily_refresh(wh, read_raw_store(spark, raw_dir), REFRESH_AS_OF, REFRESH_RUN_TS)
+    # Land the day's batch; the stored dimensions already hold every member
+    # of the earlier fetches, so only the batch's members need merging.
+    batch = all_raw.where((F.col("fetch_time") >= _ts(REFRESH_CUTOFF))
+                          & (F.col("fetch_time") < _ts(REFRESH_UNTIL)))
+    append_raw(batch, raw_dir)
+    result = run_daily_refresh(wh, read_raw_store(spark, raw_dir), REFRESH_AS_OF, REFRESH_RUN_TS,
+                               landed=batch)
     if quality_rules:
         rules = read_table(spark, tables_dir, "quality_rules")
         layers = {n: wh.read(n) for n in ("dim_date", "dim_location", "dim_units",
@@ -371,25 +374,34 @@ def _refresh(spark: SparkSession, tables_dir: str, quality_rules: bool = False,
     return result
 
 
-def run_daily_refresh(wh: Warehouse, raw: DataFrame, as_of: str, run_ts: str) -> dict:
+def run_daily_refresh(wh: Warehouse, raw: DataFrame, as_of: str, run_ts: str,
+                      landed: DataFrame | None = None) -> dict:
     """Refresh dimensions, then the fact, then the mart, from the raw store.
 
-    Dimensions merge every member of the refresh input; the fact recomputes
-    readings in the lookback and rewrites only their local-date partitions;
-    the mart recomputes whole recent days and rewrites only their partitions.
+    Dimensions merge every member of the refresh input (``landed``, the
+    newly landed rows, when the stored dimensions already cover the rest of
+    the raw store); the fact recomputes readings in the lookback and
+    rewrites only their local-date partitions; the mart recomputes whole
+    recent days and rewrites only their partitions.
     """
-    parsed = _parsed_once(raw.drop("fetch_date") if "fetch_date" in raw.columns else raw)
-    stage = staging.stage_parsed(parsed)
+    def strip(df):
+        return df.drop("fetch_date") if "fetch_date" in df.columns else df
+
+    parsed = _parsed_once(strip(raw))
+    member_parsed = staging.parse_payloads(strip(landed)) if landed is not None else parsed
+    member_stage = staging.stage_parsed(member_parsed)
     refreshed = {}
-    for name, build, source in (("date", star.dim_date, stage),
-                                ("location", star.dim_location, parsed),
-                                ("units", star.dim_units, parsed)):
+    for name, build, source in (("date", star.dim_date, member_stage),
+                                ("location", star.dim_location, member_parsed),
+                                ("units", star.dim_units, member_parsed)):
         key = incremental.DIMENSION_KEYS[name]
         merged = incremental.refresh_dimension(wh.read(f"dim_{name}"), build(source), key)
         wh.overwrite(f"dim_{name}", merged)
         refreshed[name] = wh.read(f"dim_{name}")
 
-    updates = incremental.fact_updates(stage, as_of)
+    bound = dt.date.fromisoformat(as_of) - dt.timedelta(days=incremental.LOOKBACK_DAYS - 1)
+    recent = incremental.payloads_with_local_dates(parsed, bound)
+    updates = incremental.fact_updates(staging.stage_parsed(recent), as_of)
     touched = wh.read_partitions("fact_readings", updates.select("local_date"))
     merged_fact = incremental.refresh_fact(touched, updates.select(*touched.columns))
     wh.overwrite_partitions("fact_readings", merged_fact)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _as_date(value) -> F.Column:
+def as_date(value) -> F.Column:
+    """A date literal from a date, ISO text or an existing column."""
     if isinstance(value, F.Column):
         return value
     if isinstance(value, str):
@@ -24,7 +25,7 @@ def lookback(df: DataFrame, col: str, days: int, as_of, inclusive: bool = False)
     mart's).  NULL dates are dropped.  On a table partitioned by ``col``
     the comparison is a partition filter, so old partitions are not read.
     """
-    bound = F.date_sub(_as_date(as_of), days)
+    bound = F.date_sub(as_date(as_of), days)
     cond = F.col(col) >= bound if inclusive else F.col(col) > bound
     return df.where(cond)
 
@@ -42,5 +43,5 @@ def since_high_water(df: DataFrame, col: str, target: DataFrame, target_col: str
 
 def trailing_days(df: DataFrame, col: str, days: int, as_of) -> DataFrame:
     """Rows dated from ``as_of - days`` to ``as_of``, both included."""
-    end = _as_date(as_of)
+    end = as_date(as_of)
     return df.where(F.col(col).between(F.date_sub(end, days), end))

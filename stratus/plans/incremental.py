@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratus.functions.times import parse_label
+from stratus.operators.filters import as_date as _date
 from stratus.operators.filters import lookback
 from stratus.operators.upsert import upsert
 from stratus.plans import star
@@ -42,6 +44,23 @@ def dimension_changes(targets: dict[str, DataFrame], refreshed: dict[str, DataFr
     return out
 
 
+def payloads_with_local_dates(parsed: DataFrame, low, high=None) -> DataFrame:
+    """Parsed payloads having an actual-hour label dated within ``[low, high]``.
+
+    A staging row's ``local_date`` is the date of one of slots 0-23, so this
+    keeps exactly the payloads that can yield staging rows in the range,
+    before any of them is unnested.
+    """
+    actual_labels = F.slice(F.col("hourly_time_array"), 1, 24)
+
+    def in_range(label):
+        d = F.to_date(parse_label(label))
+        cond = d >= _date(low)
+        return cond & (d <= _date(high)) if high is not None else cond
+
+    return parsed.where(F.exists(actual_labels, in_range))
+
+
 def fact_updates(stage: DataFrame, as_of, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Fact rows recomputed from staging rows inside the lookback.
 
