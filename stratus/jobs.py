@@ -29,7 +29,9 @@ from stratus.plans import (
     analytics, approx, forecasts, incremental, ingestion, models, quality, reports, staging, star,
 )
 from stratus.session import reliable_checkpoint, scratch_dir
-from stratus.sources.raw import append_raw, read_raw, read_raw_store, read_table, table_path
+from stratus.sources.raw import (
+    append_raw, land_payloads, read_raw, read_raw_store, read_table, table_path,
+)
 from stratus.sources.tables import Warehouse
 
 # Audit stamp of a full build.
@@ -477,7 +479,7 @@ def clustered_write_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the landed batch to a raw store partitioned by fetch date."""
     raw_dir = scratch_dir(spark, "raw-store")
-    append_raw(_raw(spark, tables_dir), raw_dir)
+    append_raw(land_payloads(read_table(spark, tables_dir, "forecast_raw")), raw_dir)
     return read_raw_store(spark, raw_dir)
 
 
