@@ -130,41 +130,78 @@ def dst_collapsed_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------- star
 
-def dim_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Date dimension over the whole raw store."""
+def _stored(spark: SparkSession, name: str, df: DataFrame, columns=None) -> DataFrame:
+    """Write ``df`` as layer ``name`` of a fresh warehouse; return what was stored."""
+    wh = Warehouse.fresh(spark, name.replace("_", "-"))
+    wh.overwrite(name, df)
+    stored = wh.read(name)
+    return stored.select(*columns) if columns else stored
+
+
+def _dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.dim_date(_stage(_raw(spark, tables_dir)))
 
 
-def dim_location_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Location dimension over the whole raw store (from payload-level rows)."""
+def _dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.dim_location(staging.parse_payloads(_raw(spark, tables_dir)))
 
 
+def _daily_trends(spark: SparkSession, tables_dir: str, run_ts: str = FULL_BUILD_RUN_TS):
+    return star.daily_trends(_enriched(_raw(spark, tables_dir)), run_ts)
+
+
+def dim_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date dimension over the whole raw store, written as a table."""
+    return _stored(spark, "dim_date", _dim_date(spark, tables_dir))
+
+
+def dim_location_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location dimension (from payload-level rows), written as a table."""
+    return _stored(spark, "dim_location", _dim_location(spark, tables_dir))
+
+
 def dim_units_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Units dimension over the whole raw store (from payload-level rows)."""
-    return star.dim_units(staging.parse_payloads(_raw(spark, tables_dir)))
+    """Units dimension (from payload-level rows), written as a table."""
+    return _stored(spark, "dim_units",
+                   star.dim_units(staging.parse_payloads(_raw(spark, tables_dir))))
 
 
 def fact_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly fact, full build: newest fetch per reading key."""
-    return star.fact_readings(_stage(_raw(spark, tables_dir)))
+    """Hourly fact, full build: newest fetch per reading key.
+
+    Stored partitioned by the winner's local date, rows sorted by date key
+    inside each partition.
+    """
+    return _stored(spark, "fact_readings", _enriched(_raw(spark, tables_dir)),
+                   star.FACT_COLUMNS)
 
 
 def daily_trends_job(spark: SparkSession, tables_dir: str,
                      run_ts: str = FULL_BUILD_RUN_TS) -> DataFrame:
-    """Daily mart, full build."""
-    return star.daily_trends(_enriched(_raw(spark, tables_dir)), run_ts)
+    """Daily mart, full build, stored partitioned by reading date."""
+    return _stored(spark, "daily_trends", _daily_trends(spark, tables_dir, run_ts))
+
+
+def _export(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    path = os.path.join(scratch_dir(spark, "extracts"), name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def recent_trends_job(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    """Dashboard extract: oldest 100 mart rows of the 91 days ending at as_of."""
-    return reports.recent_trends(daily_trends_job(spark, tables_dir), as_of)
+    """Dashboard extract: oldest 100 mart rows of the 91 days ending at as_of.
+
+    The extract is exported for the dashboard and returned as exported.
+    """
+    extract = reports.recent_trends(_daily_trends(spark, tables_dir), as_of)
+    return _export(spark, "historical_weather_trends", extract)
 
 
 def recent_trends_latest_job(spark: SparkSession, tables_dir: str,
                              as_of: str = REPORT_AS_OF) -> DataFrame:
     """Dashboard extract holding the newest 100 mart rows of the window."""
-    return reports.recent_trends(daily_trends_job(spark, tables_dir), as_of, newest_first=True)
+    extract = reports.recent_trends(_daily_trends(spark, tables_dir), as_of, newest_first=True)
+    return _export(spark, "latest_weather_trends", extract)
 
 
 def trend_series_job(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
@@ -178,7 +215,7 @@ def surrogate_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _observed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dates = dim_date_job(spark, tables_dir)
+    dates = _dim_date(spark, tables_dir)
     return (dates.select(F.col("date_actual").alias("d"))
             .unionByName(dates.select(F.col("date_forecast").alias("d"))).distinct())
 
@@ -228,7 +265,7 @@ def star_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_not_null_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows breaking the fact's not-null rules."""
-    return quality.check_not_null(fact_readings_job(spark, tables_dir))
+    return quality.check_not_null(star.fact_readings(_stage(_raw(spark, tables_dir))))
 
 
 def check_unique_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,7 +348,7 @@ def upsert_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A mart built from earlier fetches merged with recomputed recent days."""
     target = star.daily_trends(_enriched(_raw_before(spark, tables_dir, MERGE_CUTOFF)),
                                MERGE_CUTOFF)
-    updates = daily_trends_job(spark, tables_dir).where(
+    updates = _daily_trends(spark, tables_dir).where(
         F.col("reading_date") >= F.lit(dt.date.fromisoformat(MERGE_FROM)))
     return upsert(target, updates, "trend_id")
 
@@ -522,7 +559,7 @@ def mixed_units_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_site_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sites carrying more than one location key."""
-    return analytics.split_site_keys(dim_location_job(spark, tables_dir))
+    return analytics.split_site_keys(_dim_location(spark, tables_dir))
 
 
 def null_key_collisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -693,7 +730,7 @@ def site_registry_validation_job(spark: SparkSession, tables_dir: str) -> DataFr
 def match_sites_to_locations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry sites matched to the payload coordinates they return."""
     return ingestion.match_sites_to_locations(_sites(spark, tables_dir),
-                                              dim_location_job(spark, tables_dir))
+                                              _dim_location(spark, tables_dir))
 
 
 # -------------------------------------------------------------------- approx
