@@ -151,13 +151,17 @@ def temperature_wind_correlation(hours: DataFrame, min_pairs: int = 3) -> DataFr
     return stats.select(*SITE, "pairs", corr.alias("correlation"))
 
 
-# Risk thresholds (US National Weather Service practice): wind chill at or
-# below 0 F is dangerous cold; sustained wind of 40 mph or more is a high
-# wind; 95 F or more with wind under 5 mph is stagnant heat.
+# Risk thresholds, after US National Weather Service practice.  Danger: wind
+# chill at or below 0 F, sustained wind of 40 mph or more, or 95 F and more
+# in still air (wind under 5 mph).  Caution: wind chill at or below freezing
+# with wind of 10 mph or more, or 90 F and more.
 WIND_CHILL_DANGER_F = 0.0
 HIGH_WIND_MPH = 40.0
 HEAT_F = 95.0
 STILL_AIR_MPH = 5.0
+FREEZING_F = 32.0
+BREEZE_MPH = 10.0
+WARM_F = 90.0
 
 
 def wind_chill_f(temp_f, wind_mph):
@@ -182,16 +186,28 @@ def wind_risk_days(hours: DataFrame) -> DataFrame:
     day = per_hour.groupBy(*SITE, F.col("local_date").alias("reading_date")).agg(
         F.min(chill).alias("min_wind_chill_f"),
         F.max("wind_mph").alias("max_wind_mph"),
+        F.max("temp_f").alias("max_temp_f"),
         F.max(F.when(F.col("wind_mph") < STILL_AIR_MPH, F.col("temp_f"))).alias("max_still_f"),
+        F.min(F.when(F.col("wind_mph") >= BREEZE_MPH, chill)).alias("_breezy_chill"),
         F.count(F.lit(1)).alias("hours"),
     )
-    cold = F.col("min_wind_chill_f") <= WIND_CHILL_DANGER_F
-    wind = F.col("max_wind_mph") >= HIGH_WIND_MPH
-    heat = F.col("max_still_f") >= HEAT_F
-    flags = F.array_compact(F.array(
-        F.when(cold, F.lit("wind_chill")), F.when(wind, F.lit("high_wind")),
-        F.when(heat, F.lit("still_heat"))))
-    return day.withColumn("risks", flags).where(F.size("risks") > 0)
+    danger = [
+        ("wind_chill", F.col("min_wind_chill_f") <= WIND_CHILL_DANGER_F),
+        ("high_wind", F.col("max_wind_mph") >= HIGH_WIND_MPH),
+        ("still_heat", F.col("max_still_f") >= HEAT_F),
+    ]
+    caution = [
+        ("freezing_wind", F.col("_breezy_chill") <= FREEZING_F),
+        ("heat", F.col("max_temp_f") >= WARM_F),
+    ]
+    flags = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in danger + caution]))
+    any_danger = F.lit(False)
+    for _, c in danger:
+        any_danger = any_danger | F.coalesce(c, F.lit(False))
+    level = F.when(any_danger, F.lit("danger")).otherwise(F.lit("caution"))
+    return (day.withColumn("risks", flags).where(F.size("risks") > 0)
+            .withColumn("risk_level", level)
+            .drop("_breezy_chill"))
 
 
 # ------------------------------------------------------------- unit history

@@ -188,3 +188,23 @@ def test_forecast_pairs_and_accuracy(spark, odd_tables):
     got = forecasts.forecast_accuracy(forecasts.forecast_pairs(stage_f)).toPandas()
     _assert_same(_records(got, ["latitude", "longitude", "pairs", "bias_f", "mae_f", "rmse_f"]),
                  sorted(want, key=repr))
+
+
+def test_wind_risk_flags(spark):
+    # Made-up hours: one cold windy day, one hot still day, one mild day.
+    t = dt.datetime(2024, 1, 5, 12)
+    rows = [("f", 1.0, 2.0, "UTC", dt.date(2024, 1, 5), t + dt.timedelta(hours=h), -10.0, 5.0,
+             15.0) for h in range(3)]
+    rows += [("f", 1.0, 2.0, "UTC", dt.date(2024, 7, 5), dt.datetime(2024, 7, 5, 12), 97.0, 1.0,
+              2.0)]
+    rows += [("f", 1.0, 2.0, "UTC", dt.date(2024, 5, 5), dt.datetime(2024, 5, 5, 12), 60.0, 3.0,
+              3.0)]
+    hours = spark.createDataFrame(rows, "fetch_fingerprint string, latitude double, "
+                                        "longitude double, timezone string, local_date date, "
+                                        "utc_time timestamp_ntz, temp_f double, wind double, "
+                                        "wind_mph double")
+    got = {r.reading_date: (r.risk_level, r.risks)
+           for r in forecasts.wind_risk_days(hours).collect()}
+    assert got[dt.date(2024, 1, 5)] == ("danger", ["wind_chill", "freezing_wind"])
+    assert got[dt.date(2024, 7, 5)] == ("danger", ["still_heat", "heat"])
+    assert dt.date(2024, 5, 5) not in got
