@@ -310,10 +310,14 @@ def quarantine_bad_payloads_job(spark: SparkSession, tables_dir: str) -> DataFra
     The quarantined rows are also written to a quarantine folder, and the
     valid rows to a folder that staging can read.
     """
-    valid, bad = quality.split_valid_payloads(_raw(spark, tables_dir))
+    tagged = quality.tag_payloads(_raw(spark, tables_dir)).persist()
     out = scratch_dir(spark, "quarantine")
-    bad.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    valid.write.mode("overwrite").parquet(os.path.join(out, "valid"))
+    try:
+        quality.bad_payloads(tagged).write.mode("overwrite").parquet(
+            os.path.join(out, "quarantine"))
+        quality.valid_payloads(tagged).write.mode("overwrite").parquet(os.path.join(out, "valid"))
+    finally:
+        tagged.unpersist()
     return spark.read.parquet(os.path.join(out, "quarantine"))
 
 

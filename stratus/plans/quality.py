@@ -26,23 +26,22 @@ REQUIRED_SITE_KEYS = ["latitude", "longitude", "timezone"]
 
 # ------------------------------------------------------------ payload shape
 
-def payload_shape(text: Column) -> Column:
-    """Structural facts about payload text, from one key-level parse.
+def payload_keys(text: Column) -> Column:
+    """Key-level facts about payload text, from one parse of its top level.
 
     The payload and its ``hourly`` object are read as maps from key to raw
     value text, which tells present keys from absent ones (a typed parse
-    cannot) without reading every cell.
+    cannot) without reading every cell; list lengths come from
+    ``json_array_length`` on the raw list text.
     """
     top = F.from_json(python_to_json_tokens(text), "map<string,string>", JSON_OPTIONS)
     hourly = F.from_json(top["hourly"], "map<string,string>", JSON_OPTIONS)
 
     def series_len(name: str) -> Column:
         value = hourly[name]
-        as_list = F.from_json(value, "array<string>", JSON_OPTIONS)
-        return F.when(F.ltrim(value).startswith("["), F.size(as_list))
+        return F.when(F.ltrim(value).startswith("["), F.json_array_length(value))
 
     return F.struct(
-        payload_form(text).alias("form"),
         top.isNotNull().alias("is_object"),
         F.map_keys(top).alias("keys"),
         F.map_contains_key(top, "error").alias("has_error"),
@@ -53,9 +52,15 @@ def payload_shape(text: Column) -> Column:
     )
 
 
+def payload_shape(text: Column) -> Column:
+    """``payload_keys`` plus the text form (json, python or invalid)."""
+    keys = payload_keys(text)
+    return keys.withField("form", payload_form(text))
+
+
 def quarantine_reason(text: Column) -> Column:
     """First failing validation reason for payload text, NULL when valid."""
-    s = payload_shape(text)
+    s = payload_keys(text)
     lens = [s[f"len_{n}"] for n in HOURLY_SERIES]
     any_missing_series = F.lit(False)
     any_short = F.lit(False)
@@ -75,18 +80,28 @@ def quarantine_reason(text: Column) -> Column:
     )
 
 
+def tag_payloads(raw: DataFrame) -> DataFrame:
+    """Raw rows with ``reason``: the first failing check, NULL when valid."""
+    return raw.withColumn("reason", quarantine_reason(F.col("raw_json_response")))
+
+
+def bad_payloads(tagged: DataFrame) -> DataFrame:
+    return tagged.where(F.col("reason").isNotNull())
+
+
+def valid_payloads(tagged: DataFrame) -> DataFrame:
+    return tagged.where(F.col("reason").isNull()).drop("reason")
+
+
 def quarantine_bad_payloads(raw: DataFrame) -> DataFrame:
     """Raw rows that cannot yield readings, each with its first failing reason."""
-    tagged = raw.withColumn("reason", quarantine_reason(F.col("raw_json_response")))
-    return tagged.where(F.col("reason").isNotNull())
+    return bad_payloads(tag_payloads(raw))
 
 
 def split_valid_payloads(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows, quarantined rows with reason) from one tagging pass."""
-    tagged = raw.withColumn("reason", quarantine_reason(F.col("raw_json_response")))
-    valid = tagged.where(F.col("reason").isNull()).drop("reason")
-    bad = tagged.where(F.col("reason").isNotNull())
-    return valid, bad
+    tagged = tag_payloads(raw)
+    return valid_payloads(tagged), bad_payloads(tagged)
 
 
 def payload_schema_drift(raw: DataFrame) -> DataFrame:
