@@ -142,7 +142,7 @@ def match_sites_to_locations(sites: DataFrame, locations: DataFrame,
     return sites.select("site_id").join(matched, "site_id", "left")
 
 
-# Reference SQL (DuckDB) for the request-log and registry jobs, over tables
+# Equivalent SQL (DuckDB) for the request-log and registry jobs, over tables
 # registered under their own names.  Tests compare the jobs with these.
 
 INGESTION_HEALTH_SQL = """

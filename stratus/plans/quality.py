@@ -272,7 +272,7 @@ def layer_reconciliation(stage_dates: DataFrame, fact: DataFrame, mart: DataFram
     )
 
 
-# Reference SQL (DuckDB) for the raw-row dedupe, over ``forecast_raw``.
+# Equivalent SQL (DuckDB) for the raw-row dedupe, over ``forecast_raw``.
 DEDUPE_RAW_SQL = """
 SELECT fetch_time, raw_json_response, insertion_source, COUNT(*) AS copies
 FROM forecast_raw

@@ -139,7 +139,7 @@ def read_raw_store(spark: SparkSession, raw_dir: str, since_fetch_date=None,
     return df
 
 
-# Reference SQL (DuckDB) for one landed batch as the raw store returns it.
+# Equivalent SQL (DuckDB) for one landed batch as the raw store returns it.
 RAW_LANDING_SQL = """
 SELECT fetch_time, raw_json_response, insertion_source, CAST(fetch_time AS DATE) AS fetch_date
 FROM forecast_raw
