@@ -39,7 +39,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     it is unset (a laptop or a test) a private folder is created and
     registered, so that checkpoints and scratch tables still have a home.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: no SparkContext here; the server owns checkpoints.
+        return spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(
+            prefix="stratus-checkpoints-")
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         current = sc.getCheckpointDir()

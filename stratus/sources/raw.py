@@ -85,10 +85,14 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     has more splits than cores and is left as it is; a small one is spread
     with a cheap round-robin exchange.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) leave the
+        # scan as planned.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def land_payloads(payloads: DataFrame, source: str | None = None,
