@@ -109,3 +109,45 @@ def test_layer_reconciliation_adds_up(spark, odd_tables):
     assert totals[2] == mart.where(F.col("reading_date").isNotNull()).count()
     null_row = rec.where(F.col("local_date").isNull()).collect()
     assert len(null_row) <= 1 and all(r.mart_rows == 0 for r in null_row)
+
+
+def test_schema_drift_matches_plain_python(spark, odd_tables):
+    import ast
+
+    known_top = {"latitude", "longitude", "generationtime_ms", "utc_offset_seconds", "timezone",
+                 "timezone_abbreviation", "elevation", "hourly_units", "hourly"}
+    known_hourly = {"time", "temperature_2m", "precipitation_probability"}
+    raw = read_table(spark, odd_tables, "forecast_raw")
+    want = {}
+    for r in raw.collect():
+        month = dt.date(r.fetch_time.year, r.fetch_time.month, 1) if r.fetch_time else None
+        c = want.setdefault(month, [0] * 8)
+        text = r.raw_json_response
+        form, obj = "invalid", None
+        if text is not None and text.strip():
+            try:
+                value = json.loads(text)
+                form = "json"
+            except ValueError:
+                try:
+                    value = ast.literal_eval(text)
+                    form = "python" if isinstance(value, dict) else "invalid"
+                except (ValueError, SyntaxError):
+                    value = None
+            obj = value if isinstance(value, dict) else None
+        c[0] += 1
+        c[{"json": 1, "python": 2, "invalid": 3}[form]] += 1
+        if obj is not None:
+            c[4] += "error" in obj
+            c[5] += "hourly" not in obj
+            hourly = obj.get("hourly")
+            times = hourly.get("time") if isinstance(hourly, dict) else None
+            c[6] += isinstance(times, list) and len(times) != 48
+            extra = set(obj) - known_top
+            if isinstance(hourly, dict):
+                extra |= set(hourly) - known_hourly
+            c[7] += bool(extra)
+    got = {r.fetch_month: [r.payloads, r.json, r.python, r.invalid, r.api_error,
+                           r.missing_hourly, r.odd_length, r.extra_fields]
+           for r in quality.payload_schema_drift(raw).collect()}
+    assert got == want
