@@ -161,3 +161,24 @@ def test_staging_plan_has_no_shuffle_or_python(spark, small_tables):
     plan = staging.stage_hourly(raw)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_localize_times_matches_zoneinfo(spark, odd_tables):
+    raw = read_raw(spark, odd_tables)
+    pairs = set()
+    for r in raw.collect():
+        p = pp.parse_payload(r.raw_json_response) or {}
+        hourly = p.get("hourly") if isinstance(p.get("hourly"), dict) else {}
+        times = hourly.get("time")
+        if isinstance(times, list):
+            for item in times:
+                pairs.add((pp.leaf_text(p.get("timezone")), pp.leaf_text(item)))
+    want = {}
+    for tz_name, label in pairs:
+        local = pp.parse_label(label)
+        utc = pp.local_to_utc(local, pp.zone(tz_name))
+        want[(tz_name, label)] = ((local.date() if utc else None), utc,
+                                  pp.utc_to_local_date(utc, pp.zone(tz_name)))
+    got = {(r.timezone, r.label): (r.local_date, r.utc_time, r.roundtrip_date)
+           for r in staging.localize_times(staging.parse_payloads(raw)).collect()}
+    assert got == want
