@@ -208,3 +208,33 @@ def test_wind_risk_flags(spark):
     assert got[dt.date(2024, 1, 5)] == ("danger", ["wind_chill", "freezing_wind"])
     assert got[dt.date(2024, 7, 5)] == ("danger", ["still_heat", "heat"])
     assert dt.date(2024, 5, 5) not in got
+
+
+def test_mixed_units_and_anomalies_on_built_rows(spark):
+    # Made-up fact rows: one location-day mixing units, one in a single unit.
+    t = dt.datetime(2024, 2, 1, 10)
+    rows = [("a", "d1", "u1", 10.0, "°C"), ("a", "d1", "u2", 50.0, "°F"),
+            ("a", "d1", "u2", None, "°F"), ("b", "d1", "u2", 40.0, "°F"),
+            (None, "d1", "u1", 3.0, "°C"), (None, "d1", "u2", 4.0, "°F")]
+    fact = spark.createDataFrame([(loc, date, u, t, v, lab) for loc, date, u, v, lab in rows],
+                                 "location_sk string, date_sk string, units_sk string, "
+                                 "hourly_time timestamp_ntz, temperature_2m_actual double, "
+                                 "hourly_units_temperature_2m string")
+    got = {(r.location_sk, r.date_sk): (r.units, r.readings)
+           for r in analytics.mixed_units_days(fact).collect()}
+    assert got == {("a", "d1"): (["°C", "°F"], 2), (None, "d1"): (["°C", "°F"], 2)}
+
+    # A month of calm days and one extreme day at a site.
+    days_rows = [(1.0, 2.0, dt.date(2024, 3, d), 50.0 + (d % 3), None, None, None, 24)
+                 for d in range(1, 31)]
+    days_rows.append((1.0, 2.0, dt.date(2024, 3, 31), 120.0, None, None, None, 24))
+    days = spark.createDataFrame(days_rows, "latitude double, longitude double, "
+                                            "reading_date date, avg_f double, max_f double, "
+                                            "min_f double, avg_precipitation_chance double, "
+                                            "readings bigint")
+    found = analytics.temperature_anomalies(days).collect()
+    assert [r.reading_date for r in found] == [dt.date(2024, 3, 31)]
+    vals = [r[3] for r in days_rows]
+    mean = sum(vals) / len(vals)
+    sd = math.sqrt(sum((v - mean) ** 2 for v in vals) / (len(vals) - 1))
+    assert math.isclose(found[0].score, (120.0 - mean) / sd)
