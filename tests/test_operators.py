@@ -166,3 +166,15 @@ def test_nearest_within_matches_brute_force(spark):
     row = spark.range(1).select(haversine_km(F.lit(0.0), F.lit(0.0), F.lit(0.0),
                                              F.lit(1.0)).alias("d")).first()
     assert abs(row.d - 111.19492664455873) < 1e-6
+
+
+def test_session_windows_never_span_a_whole_site(spark):
+    rows = [(1, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=5 * i), i, 200) for i in range(50)]
+    df = spark.createDataFrame(rows, "site_id bigint, requested_at timestamp_ntz, "
+                                     "attempt_id bigint, status_code int")
+    plan = fetch_retry_sessions(df)._jdf.queryExecution().executedPlan().toString()
+    row_windows = [line for line in plan.splitlines()
+                   if "Window [" in line and "requested_at" in line and "_opens" not in line]
+    assert row_windows
+    # Windows over individual attempts are partitioned by site and day.
+    assert all("_bucket" in line for line in row_windows)
