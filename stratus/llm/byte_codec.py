@@ -12,6 +12,7 @@ import numpy as np
 _SHIFTS = np.array([0, 2, 4, 6], np.uint8)
 #: Lengths of the four numbers of every control byte.
 _LENGTHS = ((np.arange(256)[:, None] >> _SHIFTS) & 3).astype(np.int64) + 1
+_MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -28,12 +29,8 @@ def pack(values: np.ndarray) -> tuple[bytes, bytes]:
 def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     """The ``count`` numbers packed in two byte strings."""
     lengths = _LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:count]
-    source = np.frombuffer(data, np.uint8)
-    starts = np.cumsum(lengths) - lengths
-    values = np.zeros(count, np.uint32)
-    for byte in range(4):
-        longer = lengths > byte
-        if not longer.any():
-            break
-        values[longer] |= source[starts[longer] + byte].astype(np.uint32) << np.uint32(8 * byte)
-    return values
+    # The four bytes from every place on, as a number; those that belong to the
+    # next one are masked out.
+    padded = bytes(data) + b"\0\0\0"
+    words = np.ndarray((len(padded) - 3,), "<u4", padded, strides=(1,))
+    return words[np.cumsum(lengths) - lengths] & _MASKS[lengths]

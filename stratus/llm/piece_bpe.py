@@ -26,9 +26,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.tables import read_table
+from stratus.llm.word_cache import forget_long
 
 SPACE = "▁"
-#: Words and token pairs remembered per process before starting afresh.
+#: Words and token pairs remembered per process.
 _WORDS, _PAIRS = 400_000, 1_000_000
 _CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -121,7 +122,7 @@ class PieceEncoder:
         if len(self.pairs) > _PAIRS:
             self.pairs.clear()
         if len(self.words) > _WORDS:
-            self.words.clear()
+            forget_long(self.words)
         # Merges of space marks all have one rank, so that prefixes of a run are
         # not unique; the library encodes the few words with such runs, with the
         # first mark left to it.

@@ -25,12 +25,13 @@ from tokenizers import Tokenizer
 
 from stratus.llm.byte_codec import pack, unpack
 from stratus.llm.tables import read_table, stored
+from stratus.llm.word_cache import forget_long
 from stratus.session import scratch_dir
 
 #: Characters that the tokenizer's split pattern treats as white space.
 _WHITE = r"\t-\r \x85\xa0  -     　"
 _CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-#: Chunks remembered per process before starting afresh; chunks encoded at once.
+#: Chunks remembered per process before the longer ones go; chunks encoded at once.
 _CHUNKS, _TOGETHER = 500_000, 500
 
 
@@ -53,8 +54,6 @@ class ChunkEncoder:
         self.chunks: dict[str, bytes] = {}
 
     def _learn(self, chunks: list[str]) -> None:
-        if len(self.chunks) > _CHUNKS:
-            self.chunks.clear()
         groups, group = [], []
         for chunk in chunks:
             # Only a chunk that begins with white space can follow another one.
@@ -76,11 +75,9 @@ class ChunkEncoder:
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed 32-bit integers."""
         split = [_CHUNK.findall(text) for text in texts]
-        new = {chunk for chunks in split for chunk in chunks if chunk not in self.chunks}
-        if len(self.chunks) + len(new) > _CHUNKS:
-            self.chunks.clear()
-            new = {chunk for chunks in split for chunk in chunks}
-        if new:
+        if len(self.chunks) > _CHUNKS:
+            forget_long(self.chunks)
+        if new := {chunk for chunks in split for chunk in chunks if chunk not in self.chunks}:
             self._learn(sorted(new))
         known = self.chunks.__getitem__
         return [b"".join(map(known, chunks)) for chunks in split]
@@ -119,11 +116,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), width))
-                if len(found) > len(total):
-                    found, total = total, found
-                total[:len(found)] += found
+            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), width))
+            if len(found) > len(total):
+                found, total = total, found
+            total[:len(found)] += found
         token = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(total[token])], ["token", "seen"])
 

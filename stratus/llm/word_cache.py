@@ -1,0 +1,15 @@
+"""Bounded memory of words for encoders that see the same ones again and again."""
+
+from __future__ import annotations
+
+from statistics import median
+
+
+def forget_long(words: dict[str, bytes]) -> None:
+    """Drop the longer half of the keys: short words come back far more often."""
+    limit = median(map(len, words)) if words else 0
+    long = [word for word in words if len(word) > limit]
+    if len(long) < len(words) // 10:
+        words.clear()
+    for word in long:
+        words.pop(word, None)
