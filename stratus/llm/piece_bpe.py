@@ -200,7 +200,9 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every whole text of ``documents``, decode it again, and return the
     number of ids with digests of the ids and of the decoded text."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    both = tokenized(docs).withColumn("decoded", decode(F.col("ids"), model_path()))
+    # With coalesce() between them, decoding reads the ids instead of encoding again.
+    ids = F.coalesce("ids", F.array().cast("array<int>"))
+    both = tokenized(docs).withColumn("decoded", decode(ids, model_path()))
     return both.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
