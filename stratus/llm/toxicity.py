@@ -191,7 +191,8 @@ def toxicity(text: Column, model: Model) -> Column:
 
 def without_toxic(docs: DataFrame, model: Model, text_col: str = "text", threshold: float = 0.3) -> DataFrame:
     """Rows of ``docs`` that score below ``threshold``; columns are unchanged."""
-    return docs.where(toxicity(F.col(text_col), model)["score"] < threshold)
+    # coalesce() keeps Spark from adding a NULL test that would scan the text again.
+    return docs.where(F.coalesce(toxicity(F.col(text_col), model)["score"], F.lit(0.0)) < threshold)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
