@@ -91,17 +91,26 @@ def python_to_json_tokens(text: Column) -> Column:
     return F.when(looks_python_literal(text), fixed).otherwise(text)
 
 
+def _closed(text: Column) -> Column:
+    """The text, or NULL if an object is followed by anything but white space.
+
+    Spark's JSON readers stop at the closing brace and would take the rest.
+    """
+    bare = F.trim(text, F.lit(" \t\r\n"))
+    return F.when(F.startswith(bare, F.lit("{")) & ~F.endswith(bare, F.lit("}")), F.lit(None)).otherwise(text)
+
+
 def parse_payload(text: Column) -> Column:
     """Parse payload text (JSON or Python literal) to ``PAYLOAD_SCHEMA``.
 
     NULL, empty, truncated or non-object text gives a NULL struct.
     """
-    return F.from_json(python_to_json_tokens(text), PAYLOAD_SCHEMA, JSON_OPTIONS)
+    return F.from_json(python_to_json_tokens(_closed(text)), PAYLOAD_SCHEMA, JSON_OPTIONS)
 
 
 def parse_any(text: Column) -> Column:
     """Parse JSON or Python-literal text into a VARIANT (NULL when invalid)."""
-    return F.from_json(python_to_json_tokens(text), "variant", JSON_OPTIONS)
+    return F.from_json(python_to_json_tokens(_closed(text)), "variant", JSON_OPTIONS)
 
 
 def payload_form(text: Column) -> Column:
@@ -111,7 +120,7 @@ def payload_form(text: Column) -> Column:
     not JSON but reads as a Python-literal object; NULL, empty and anything
     else is ``invalid``.
     """
-    is_json = F.try_parse_json(text).isNotNull()
+    is_json = F.try_parse_json(_closed(text)).isNotNull()
     variant = parse_any(text)
     is_python_object = (
         looks_python_literal(text)

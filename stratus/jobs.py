@@ -30,7 +30,7 @@ from stratus.plans import (
 )
 from stratus.session import reliable_checkpoint, scratch_dir
 from stratus.sources.raw import (
-    append_raw, land_payloads, read_raw, read_raw_store, read_table, table_path,
+    append_raw, land_payloads, read_raw, read_raw_store, read_table, table_stream_path,
 )
 from stratus.sources.tables import Warehouse
 
@@ -445,14 +445,18 @@ def run_daily_refresh(wh: Warehouse, raw: DataFrame, as_of: str, run_ts: str,
     bound = dt.date.fromisoformat(as_of) - dt.timedelta(days=incremental.LOOKBACK_DAYS - 1)
     recent = incremental.payloads_with_local_dates(parsed, bound)
     updates = incremental.fact_updates(staging.stage_parsed(recent), as_of)
-    touched = wh.read_partitions("fact_readings", updates.select("local_date"))
+    updates = wh.stage_copy(updates, "fact-updates")
+    dates = incremental.dates_to_merge(wh.read("fact_readings"), updates)
+    touched = wh.read_partitions("fact_readings", dates)
     merged_fact = incremental.refresh_fact(touched, updates.select(*touched.columns))
-    wh.overwrite_partitions("fact_readings", merged_fact)
+    wh.overwrite_partitions("fact_readings", merged_fact, covering=dates)
 
     fact = wh.read("fact_readings")
     star_rows = star.star_join(fact, refreshed["location"], refreshed["date"])
     trend_updates = incremental.trend_updates(star_rows, as_of, run_ts)
-    touched_mart = wh.read_partitions("daily_trends", trend_updates.select("reading_date"))
+    trend_updates = wh.stage_copy(trend_updates, "trend-updates")
+    days = [r[0] for r in trend_updates.select("reading_date").distinct().collect()]
+    touched_mart = wh.read_partitions("daily_trends", days)
     wh.overwrite_partitions("daily_trends",
                             incremental.refresh_trends(touched_mart, trend_updates))
     return {"dims": refreshed}
@@ -490,16 +494,18 @@ def backfill_range_job(spark: SparkSession, tables_dir: str, start: str = BACKFI
                        end: str = BACKFILL_TO) -> DataFrame:
     """Rebuild fact and mart partitions for a range of local dates.
 
-    Competing staging rows of any reading in the range lie within two days
-    of it, so only staging rows dated ``start - 2`` to ``end + 2`` are
-    ranked; only partitions inside the range are written.
+    Staging rows that compete for a reading share its UTC hour, so they are
+    dated ``start - 2`` to ``end + 2``.  Readings in an unknown zone have no
+    UTC hour and compete whatever their date, so all of them are ranked too.
+    Only partitions inside the range are written.
     """
     wh = Warehouse.fresh(spark, "backfill")
     lo, hi = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
     in_range = F.col("local_date").between(F.lit(lo), F.lit(hi))
     stage = staging.stage_parsed(staging.parse_payloads(_raw(spark, tables_dir)))
-    near = stage.where(F.col("local_date").between(F.lit(lo - dt.timedelta(days=2)),
-                                                   F.lit(hi + dt.timedelta(days=2))))
+    near = stage.where(F.col("hourly_time").isNull()
+                       | F.col("local_date").between(F.lit(lo - dt.timedelta(days=2)),
+                                                     F.lit(hi + dt.timedelta(days=2))))
     winners = star.enriched_fact(near)
     wh.overwrite_partitions("fact_readings", winners.where(in_range))
     mart = star.daily_trends(winners.where(
@@ -774,10 +780,8 @@ def stream_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from stratus.streaming.refresh import start_stream_refresh
     wh = Warehouse.fresh(spark, "stream-refresh")
     _, checkpoint = _stream_dirs(spark, "stream-refresh-ckpt")
-    _await(start_stream_refresh(spark, tables_dir, wh, checkpoint,
-                                file_glob=os.path.basename(table_path(tables_dir,
-                                                                      "forecast_raw")),
-                                run_ts=FULL_BUILD_RUN_TS))
+    _await(start_stream_refresh(spark, table_stream_path(tables_dir, "forecast_raw"), wh,
+                                checkpoint, run_ts=FULL_BUILD_RUN_TS))
     return wh.read("fact_readings").select(*star.FACT_COLUMNS)
 
 
@@ -786,9 +790,8 @@ def stream_site_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from stratus.streaming.refresh import read_site_daily, start_stream_refresh
     wh = Warehouse.fresh(spark, "stream-site-daily")
     _, checkpoint = _stream_dirs(spark, "stream-site-daily-ckpt")
-    _await(start_stream_refresh(spark, tables_dir, wh, checkpoint,
-                                file_glob="forecast_raw.parquet", run_ts=FULL_BUILD_RUN_TS,
-                                site_daily=True))
+    _await(start_stream_refresh(spark, table_stream_path(tables_dir, "forecast_raw"), wh,
+                                checkpoint, run_ts=FULL_BUILD_RUN_TS, site_daily=True))
     return read_site_daily(spark, wh)
 
 
@@ -796,8 +799,8 @@ def stream_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine sink filled from the raw stream."""
     from stratus.streaming.monitors import QUARANTINE, read_sink, start_stream_quarantine
     sink, checkpoint = _stream_dirs(spark, "stream-quarantine")
-    _await(start_stream_quarantine(spark, tables_dir, sink, checkpoint,
-                                   file_glob="forecast_raw.parquet"))
+    _await(start_stream_quarantine(
+        spark, table_stream_path(tables_dir, "forecast_raw"), sink, checkpoint))
     return read_sink(spark, sink, QUARANTINE)
 
 
@@ -805,8 +808,8 @@ def stream_latest_readings_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Newest reported actual per site and hour, kept from the raw stream."""
     from stratus.streaming.monitors import read_upsert_sink, start_stream_latest_readings
     sink, checkpoint = _stream_dirs(spark, "stream-latest")
-    _await(start_stream_latest_readings(spark, tables_dir, sink, checkpoint,
-                                        file_glob="forecast_raw.parquet"))
+    _await(start_stream_latest_readings(
+        spark, table_stream_path(tables_dir, "forecast_raw"), sink, checkpoint))
     return read_upsert_sink(spark, sink).select(
         "latitude", "longitude", "time_actual", "fetch_time", "temperature_2m_actual",
         "hourly_units_temperature_2m")
@@ -816,8 +819,8 @@ def stream_ingestion_health_job(spark: SparkSession, tables_dir: str) -> DataFra
     """Daily request outcomes kept current from the request log stream."""
     from stratus.streaming.monitors import read_upsert_sink, start_stream_ingestion_health
     sink, checkpoint = _stream_dirs(spark, "stream-health")
-    _await(start_stream_ingestion_health(spark, tables_dir, sink, checkpoint,
-                                         file_glob="fetch_attempts.parquet"))
+    _await(start_stream_ingestion_health(
+        spark, table_stream_path(tables_dir, "fetch_attempts"), sink, checkpoint))
     return read_upsert_sink(spark, sink).select(
         "site_id", F.col("day").cast("date").alias("day"), "attempts", "successes", "failures",
         "timeouts", "avg_success_ms", "success_rate")

@@ -72,6 +72,20 @@ def fact_updates(stage: DataFrame, as_of, days: int = LOOKBACK_DAYS) -> DataFram
     return star.fact_rows(star.resolve_keys(recent), extra=("local_date",))
 
 
+def dates_to_merge(fact: DataFrame, updates: DataFrame) -> list:
+    """Local dates whose stored fact rows the updates may replace.
+
+    A reading keeps its local date from fetch to fetch, so these are the dates
+    of the updates.  Readings in an unknown zone have no UTC hour: one key then
+    stands for all dates, and its stored row may lie under any of them.
+    """
+    no_hour = F.col("hourly_time").isNull()
+    keys = updates.where(no_hour).select("weather_reading_sk")
+    elsewhere = fact.where(no_hour).join(keys, "weather_reading_sk", "left_semi")
+    return [r[0] for r in updates.select("local_date").union(elsewhere.select("local_date"))
+            .distinct().collect()]
+
+
 def refresh_fact(target: DataFrame, updates: DataFrame) -> DataFrame:
     """Target readings not among the updates, plus all updates."""
     return upsert(target, updates, "weather_reading_sk")

@@ -63,8 +63,8 @@ def fetch_retry_sessions(attempts: DataFrame, gap_seconds: int = SESSION_GAP_SEC
     timed = attempts.where(F.col("requested_at").isNotNull())
 
     def is_break(prev, cur):
-        gap = F.timestamp_diff("SECOND", prev["requested_at"], cur["requested_at"])
-        return gap > gap_seconds
+        gap = F.timestamp_diff("MICROSECOND", prev["requested_at"], cur["requested_at"])
+        return gap > gap_seconds * 1_000_000
 
     segmented = segment_ordered(
         timed, ["site_id"], F.to_date("requested_at"), ["requested_at", "attempt_id"],

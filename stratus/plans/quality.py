@@ -71,7 +71,7 @@ def quarantine_reason(text: Column) -> Column:
     for k in REQUIRED_SITE_KEYS:
         missing_site = missing_site | ~s[f"has_{k}"]
     return (
-        F.when(text.isNull() | text.rlike(r"^\s*$"), F.lit("empty"))
+        F.when(text.isNull() | text.rlike(r"(?U)^\s*$"), F.lit("empty"))
         .when(~F.coalesce(s["is_object"], F.lit(False)), F.lit("unparseable"))
         .when(s["has_error"], F.lit("api_error"))
         .when(~s["has_hourly"] | any_missing_series, F.lit("missing_hourly"))
@@ -183,8 +183,9 @@ def layer_rule_counts(layer: DataFrame, not_null: list[str], unique: list[str])
         F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_n"), *null_aggs)
     summary = []
     for i in range(len(not_null)):
-        summary.append(F.max(F.when(F.col("_gid") == all_bits, F.col(f"_null_{i}")))
-                       .alias(f"_null_{i}"))
+        # An empty layer has no groups at all, and so no NULLs.
+        nulls = F.max(F.when(F.col("_gid") == all_bits, F.col(f"_null_{i}")))
+        summary.append(F.coalesce(nulls, F.lit(0)).alias(f"_null_{i}"))
     for j, c in enumerate(unique):
         gid = all_bits & ~(1 << (n - 1 - j))
         summary.append(F.count_if((F.col("_gid") == gid) & F.col(c).isNotNull()

@@ -35,20 +35,17 @@ def build_session(master: str | None = None, app_name: str = "stratus",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach.  When
-    it is unset (a laptop or a test) a private folder is created and
-    registered, so that checkpoints and scratch tables still have a home.
+    On a cluster this setting names storage every executor can reach, and must
+    be set.  With a local master (a laptop or a test) a private folder is
+    created and registered when it is unset.
     """
-    try:
-        sc = spark.sparkContext
-    except Exception:
-        # Spark Connect: no SparkContext here; the server owns checkpoints.
-        return spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(
-            prefix="stratus-checkpoints-")
+    sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         current = sc.getCheckpointDir()
         root = current.rsplit("/", 1)[0] if current else None
+    if not root and not sc.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="stratus-checkpoints-")
     if sc.getCheckpointDir() is None:
@@ -65,10 +62,7 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     if root.startswith("file:"):
         root = root[len("file:"):]
-    path = os.path.join(root, "stratus", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return os.path.join(root, "stratus", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def reliable_checkpoint(df):

@@ -67,32 +67,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def table_stream_path(tables_dir: str, name: str) -> str:
+    """A landing table as the source of a file stream.
+
+    The stream source takes a folder, or a pattern for files or folders.  As a
+    pattern for just its own name, a table may be one file or a folder of many.
+    """
+    path = table_path(tables_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landing table with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def read_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw payload table, spread over the cluster for parsing."""
-    return spread_for_parsing(read_table(spark, tables_dir, "forecast_raw"))
-
-
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when its scan has fewer splits.
-
-    Parsing payloads costs far more CPU than reading them, and a few large
-    Parquet row groups can leave most cores idle.  A large raw store already
-    has more splits than cores and is left as it is; a small one is spread
-    with a cheap round-robin exchange.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) leave the
-        # scan as planned.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    """The raw payload table."""
+    return read_table(spark, tables_dir, "forecast_raw")
 
 
 def land_payloads(payloads: DataFrame, source: str | None = None,

@@ -107,7 +107,7 @@ class Warehouse:
         df = self.spark.read.schema(schema).parquet(self.path(name))
         return df.select(*schema.fieldNames())
 
-    def _stage_copy(self, df: DataFrame, tag: str) -> DataFrame:
+    def stage_copy(self, df: DataFrame, tag: str) -> DataFrame:
         """Write to a fresh scratch folder and read back (cuts the lineage)."""
         tmp = os.path.join(self.root, "_scratch", f"{tag}-{uuid.uuid4().hex[:12]}")
         df.write.mode("overwrite").parquet(tmp)
@@ -116,37 +116,49 @@ class Warehouse:
     def snapshot(self, name: str) -> DataFrame:
         """A copy of a layer as it is now, unaffected by later rewrites."""
         schema, _ = LAYERS[name]
-        return self._stage_copy(self.read(name), f"snapshot-{name}").select(*schema.fieldNames())
+        return self.stage_copy(self.read(name), f"snapshot-{name}").select(*schema.fieldNames())
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a layer whole (dimensions, full builds)."""
         schema, part = LAYERS[name]
         rows = df.select(*schema.fieldNames())
         if self.exists(name):
-            rows = self._stage_copy(rows, name)
-        writer = _clustered(rows, part).write.mode("overwrite")
+            rows = self.stage_copy(rows, name)
+        # Static, whatever the session says: partitions that the new build no
+        # longer has must go too.
+        writer = (_clustered(rows, part).write.mode("overwrite")
+                  .option("partitionOverwriteMode", "static"))
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(self.path(name))
         self.written.add(name)
 
-    def overwrite_partitions(self, name: str, df: DataFrame) -> None:
-        """Replace only the partitions ``df`` holds rows for."""
+    def overwrite_partitions(self, name: str, df: DataFrame, covering=()) -> None:
+        """Replace the partitions ``df`` holds rows for, and those in ``covering``.
+
+        A partition that is covered but has no rows left is emptied; a dynamic
+        overwrite alone would keep its old rows.
+        """
         schema, part = LAYERS[name]
-        rows = self._stage_copy(df.select(*schema.fieldNames()), name)
+        rows = self.stage_copy(df.select(*schema.fieldNames()), name)
         (_clustered(rows, part).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self.path(name)))
         self.written.add(name)
-
-    def read_partitions(self, name: str, values: DataFrame) -> DataFrame:
-        """Stored rows of the partitions listed in ``values`` (one column).
-
-        The partition values are few (dates), so they are collected to build
-        a partition filter that prunes the scan to those folders.
+        if covering:
+            left = {r[0] for r in rows.select(part).distinct().collect()}
+            empty = rows.drop(part).limit(0).coalesce(1)
+            for value in set(covering) - left:
+                folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+                empty.write.mode("overwrite").parquet(f"{self.path(name)}/{part}={folder}")
+
+    def read_partitions(self, name: str, wanted: list) -> DataFrame:
+        """Stored rows of the partitions listed in ``wanted``.
+
+        The values (dates) become a partition filter that prunes the scan to
+        those folders.
         """
-        schema, part = LAYERS[name]
-        wanted = [r[0] for r in values.distinct().collect()]
+        part = LAYERS[name][1]
         stored = self.read(name)
         cond = F.col(part).isin([v for v in wanted if v is not None])
         if any(v is None for v in wanted):
