@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,13 +20,61 @@ from pyspark.sql import functions as F
 from stratus.llm.tables import read_table
 
 _WORD = re.compile(r"[^\W_]+")
-#: Standard notices of common licenses.
+#: Templates of fewer words must be there in full: one other word may name another license.
+_SHORT = 20
+
+_BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
+above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+materials provided with the distribution."""
+_BSD_3 = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission."""
+_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+{} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later
+version."""
+
+#: Notices and usual references of common licenses, by SPDX identifier.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "GPL": "under the terms of the GNU General Public License as published by the Free Software Foundation",
-    "MPL-2.0": "subject to the terms of the Mozilla Public License, v. 2.0",
+    "Apache-2.0": [
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at
+        http://www.apache.org/licenses/LICENSE-2.0""",
+        "Apache License 2.0", "Apache-2.0"],
+    "MIT": [
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+        associated documentation files (the "Software"), to deal in the Software without restriction, including
+        without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+        copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
+        following conditions: The above copyright notice and this permission notice shall be included in all
+        copies or substantial portions of the Software.""",
+        "MIT License"],
+    "ISC": [
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all
+        copies.""",
+        "ISC License"],
+    "BSD-2-Clause": [_BSD_2, "BSD 2-Clause", "BSD-2-Clause License"],
+    "BSD-3-Clause": [f"{_BSD_2} {_BSD_3}", "BSD 3-Clause", "BSD-3-Clause License"],
+    "MPL-2.0": [
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+        MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+        "Mozilla Public License 2.0", "MPL-2.0"],
+    "GPL-2.0": [_GNU.format("General Public License", 2), "GNU General Public License version 2", "GPL-2.0", "GPLv2"],
+    "GPL-3.0": [_GNU.format("General Public License", 3), "GNU General Public License version 3", "GPL-3.0", "GPLv3"],
+    "LGPL-2.1": [_GNU.format("Lesser General Public License", 2.1),
+                 "GNU Lesser General Public License version 2.1", "LGPL-2.1"],
+    "LGPL-3.0": [_GNU.format("Lesser General Public License", 3),
+                 "GNU Lesser General Public License version 3", "LGPL-3.0", "LGPLv3"],
+    "AGPL-3.0": [_GNU.format("Affero General Public License", 3),
+                 "GNU Affero General Public License version 3", "AGPL-3.0", "AGPLv3"],
+    "CC0-1.0": ["CC0 1.0"],
+} | {
+    f"CC-{code}-{version}": [f"CC {code} {version}", f"Creative Commons {name} {version}"]
+    for version in ("3.0", "4.0") for code, name in {
+        "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+        "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+        "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()
 }
 
 
@@ -66,34 +115,69 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
-def coverage(words: list[str], template: list[str]) -> float:
-    """Best coverage of a template by any stretch of the text twice its length.
-    A stretch begins at each of the template's first three words."""
-    starts = set(template[:3])
-    return max((len(align(words[i:i + 2 * len(template)], template)) / len(template)
-                for i, word in enumerate(words) if word in starts
-                and len(set(template) & set(words[i:i + 2 * len(template)])) * 2 > len(set(template))), default=0.0)
-
-
-def licenses(text: Column, least: float = 0.8) -> Column:
-    """Names of the licenses whose notice a text covers to ``least`` or more; the
-    whole text is read, and NULL gives an empty list."""
-    templates = {name: _WORD.findall(t.lower()) for name, t in TEMPLATES.items()}
-
-    @F.arrow_udf("array<string>")
+def stretches(words: list[str], template: list[str], least: float) -> list[tuple[float, int, int]]:
+    """``(coverage, first word, last word)`` of stretches that cover ``least`` of a
+    template or more, without overlap.  A stretch begins with one of the template's
+    first three words.  It is at most a quarter longer than the template, so that a
+    second copy adds few words to it, or twice as long as a short template."""
+    size, vocabulary = len(template), set(template)
+    longest = 2 * size if size < _SHORT else size * 5 // 4
+    needed = size if size < _SHORT else least * size
+    known = [0, *accumulate(word in vocabulary for word in words)]
+    found, free = [], 0
+    for first, word in enumerate(words):
+        end = min(first + longest, len(words))
+        if first < free or word not in template[:3] or known[end] - known[first] < needed:
+            continue
+        # The empty word keeps the template's end from being tied to the stretch's end.
+        pairs = align([*words[first:end], ""], template)
+        if len(pairs) >= needed:
+            free = first + pairs[-1][0] + 1
+            found.append((len(pairs) / size, first + pairs[0][0], free - 1))
+    return found
+
+
+def notices(text: str, templates: list[tuple[str, list[str]]], least: float) -> list[dict]:
+    """Notices in a text by place.  Where several templates fit, the best covered
+    one counts, and of those the longest."""
+    known = set(_WORD.findall(text.lower()))
+    fitting = [(name, words) for name, words in templates
+               if len(set(words) - known) <= (0 if len(words) < _SHORT else (1 - least) * len(words))]
+    if not fitting:
+        return []
+    places = list(_WORD.finditer(text))
+    words = [place[0].lower() for place in places]
+    found = [(-part, -len(template), first, last, name) for name, template in fitting
+             for part, first, last in stretches(words, template, least)]
+    kept: list[tuple] = []
+    taken = bytearray(len(words))
+    for part, _, first, last, name in sorted(found):
+        if not any(taken[first:last + 1]):
+            taken[first:last + 1] = b"\1" * (last + 1 - first)
+            kept.append((places[first].start(), places[last].end(), name, -part))
+    return [dict(zip(("start", "end", "license", "coverage"), notice)) for notice in sorted(kept)]
+
+
+def license_notices(text: Column, least: float = 0.8) -> Column:
+    """Notices in a text column, as ``array<struct<license, coverage, start, end>>``.
+
+    The whole text is read; places count code points, the end exclusive.  A notice
+    covers its template to ``least`` or more, a short reference in full.  NULL, empty
+    texts and texts without a notice give an empty array.
+    """
+    templates = [(name, _WORD.findall(t.lower())) for name, texts in TEMPLATES.items() for t in texts]
+    kind = pa.list_(pa.struct({"license": pa.string(), "coverage": pa.float64(),
+                               "start": pa.int64(), "end": pa.int64()}))
+
+    @F.arrow_udf("array<struct<license string, coverage double, start long, end long>>")
     def find(texts: pa.Array) -> pa.Array:
-        found = []
-        for text in texts:
-            words = _WORD.findall((text.as_py() or "").lower())
-            known = set(words)
-            found.append([name for name, t in templates.items()
-                          if len(known & set(t)) >= least * len(set(t)) - 1 and coverage(words, t) >= least])
-        return pa.array(found, pa.list_(pa.string()))
+        return pa.array([notices(text.as_py() or "", templates, least) for text in texts], kind)
 
     return find(text)
 
 
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Licenses named in every whole text of ``documents``."""
+    """License notices in every whole text of ``documents``, and the licenses named."""
     docs = read_table(spark, tables_dir, "documents")
-    return docs.select("doc_id", licenses(F.col("text")).alias("licenses"))
+    found = docs.select("doc_id", license_notices(F.col("text")).alias("notices"))
+    return found.select("doc_id", F.array_sort(F.array_distinct("notices.license")).alias("licenses"), "notices")
