@@ -111,7 +111,7 @@ def wind_hours(parsed: DataFrame) -> DataFrame:
 
     ``parsed`` is ``parse_payloads``-like output that also holds the wind
     array (``hourly_wind_array``), the wind unit, the zone validity and
-    the fingerprint.  Returns site, local label date, UTC hour, temperature
+    the fingerprint.  Returns fetch, site, local label date, UTC hour, temperature
     in F and wind speed in mph (NULL when the unit is unknown).
     """
     with_wind = parsed.where(F.col("hourly_wind_array").isNotNull())
@@ -120,7 +120,7 @@ def wind_hours(parsed: DataFrame) -> DataFrame:
         [("hourly_time_array", "label", "_label_next"),
          ("hourly_temperature_array", "temp", "_temp_next"),
          ("hourly_wind_array", "wind", "_wind_next")],
-        keep=["fetch_fingerprint", *SITE, "timezone", "hourly_units_temperature_2m",
+        keep=["fetch_time", "fetch_fingerprint", *SITE, "timezone", "hourly_units_temperature_2m",
               "hourly_units_wind_speed_10m"],
         length=24, shift=24)
     mph = F.lit(None).cast("double")
@@ -128,7 +128,7 @@ def wind_hours(parsed: DataFrame) -> DataFrame:
         mph = F.when(F.col("hourly_units_wind_speed_10m") == label, F.lit(factor)).otherwise(mph)
     local = parse_label(F.col("label"))
     return hours.select(
-        "fetch_fingerprint", *SITE, "timezone",
+        "fetch_time", "fetch_fingerprint", *SITE, "timezone",
         F.to_date(local).alias("local_date"),
         local_to_utc(local, F.col("timezone"), zone_is_valid(F.col("timezone"))).alias("utc_time"),
         to_fahrenheit(cast_double(F.col("temp")), F.col("hourly_units_temperature_2m"))
@@ -174,14 +174,15 @@ def wind_chill_f(temp_f, wind_mph):
 def wind_risk_days(hours: DataFrame) -> DataFrame:
     """Site-days of operational risk from combined temperature and wind.
 
-    Hours of one site and local day (the newest value per UTC hour across
-    fetches) are reduced to the day's lowest wind chill, strongest wind and
+    Hours of one site and local day (temperature and wind of the newest fetch
+    that reported the UTC hour) are reduced to the day's lowest wind chill, strongest wind and
     hottest still-air hour; a day is flagged when any threshold is crossed.
     """
     known = hours.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
                         & F.col("local_date").isNotNull() & F.col("utc_time").isNotNull())
     per_hour = known.groupBy(*SITE, "local_date", "utc_time").agg(
-        F.max("temp_f").alias("temp_f"), F.max("wind_mph").alias("wind_mph"))
+        F.max_by(F.struct("temp_f", "wind_mph"), F.struct("fetch_time", "fetch_fingerprint")).alias("newest")
+    ).select(*SITE, "local_date", "utc_time", "newest.*")
     chill = wind_chill_f(F.col("temp_f"), F.col("wind_mph"))
     day = per_hour.groupBy(*SITE, F.col("local_date").alias("reading_date")).agg(
         F.min(chill).alias("min_wind_chill_f"),

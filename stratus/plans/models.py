@@ -15,6 +15,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratus.functions.times import local_date_of
+
 SITE = ["latitude", "longitude"]
 MONTH_COLUMNS = [f"m{m:02d}" for m in range(1, 13)]
 
@@ -96,11 +98,14 @@ def next_day_features(days: DataFrame, forecasts: DataFrame) -> DataFrame:
 def forecast_daily_highs(stage_f: DataFrame) -> DataFrame:
     """Forecast daily high (F) per site and target local date.
 
-    Taken from the newest fetch that issued a forecast for that date: the
-    max over its 24 forecast hours.
+    Taken from the newest fetch made before that date ended at the site: the
+    max over its 24 forecast hours.  Later fetches (backfills) know the outcome
+    and take no part.  Where the zone is unknown, the date ends in UTC.
     """
+    fetched = F.coalesce(local_date_of(F.col("fetch_time"), F.col("timezone")), F.to_date("fetch_time"))
     rows = stage_f.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-                         & F.col("local_date").isNotNull() & F.col("forecast_f").isNotNull())
+                         & F.col("local_date").isNotNull() & F.col("forecast_f").isNotNull()
+                         & (fetched <= F.date_add("local_date", 1)))
     per_fetch = rows.groupBy(*SITE, F.date_add("local_date", 1).alias("target_date"),
                              "fetch_time").agg(F.max("forecast_f").alias("fmax"))
     return per_fetch.groupBy(*SITE, "target_date").agg(

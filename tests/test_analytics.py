@@ -7,8 +7,9 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from stratus.plans import analytics, forecasts, staging, star
+from stratus.plans import analytics, forecasts, models, staging, star
 from stratus.sources.raw import read_raw
 
 SITE = ["latitude", "longitude"]
@@ -202,7 +203,7 @@ def test_wind_risk_flags(spark):
     hours = spark.createDataFrame(rows, "fetch_fingerprint string, latitude double, "
                                         "longitude double, timezone string, local_date date, "
                                         "utc_time timestamp_ntz, temp_f double, wind double, "
-                                        "wind_mph double")
+                                        "wind_mph double").withColumn("fetch_time", F.col("utc_time"))
     got = {r.reading_date: (r.risk_level, r.risks)
            for r in forecasts.wind_risk_days(hours).collect()}
     assert got[dt.date(2024, 1, 5)] == ("danger", ["wind_chill", "freezing_wind"])
@@ -210,6 +211,32 @@ def test_wind_risk_flags(spark):
     assert dt.date(2024, 5, 5) not in got
 
 
+def test_wind_risk_takes_both_values_from_the_newest_fetch(spark):
+    # Made-up fetches of one hour that disagree: cold and calm, then mild and windy.
+    hour = dt.datetime(2024, 1, 5, 12)
+    rows = [(hour + dt.timedelta(hours=1), "b", 1.0, 2.0, hour.date(), hour, 5.0, 2.0),
+            (hour + dt.timedelta(hours=2), "a", 1.0, 2.0, hour.date(), hour, 30.0, 20.0)]
+    hours = spark.createDataFrame(rows, "fetch_time timestamp_ntz, fetch_fingerprint string, latitude double, "
+                                        "longitude double, local_date date, utc_time timestamp_ntz, "
+                                        "temp_f double, wind_mph double")
+    (day,) = forecasts.wind_risk_days(hours).collect()
+    chill = 35.74 + 0.6215 * 30 - 35.75 * 20 ** 0.16 + 0.4275 * 30 * 20 ** 0.16
+    assert (day.risk_level, day.risks, day.max_temp_f, day.hours) == ("caution", ["freezing_wind"], 30.0, 1)
+    assert math.isclose(day.min_wind_chill_f, chill)
+
+
+def test_forecast_highs_use_no_fetch_made_after_the_day(spark):
+    # Made-up fetches for 6 January: in time, in time only at the site, and two too late.
+    day = dt.date(2024, 1, 5)
+    rows = [(dt.datetime(2024, 1, 6, 3), 1.0, "UTC", day, 50.0), (dt.datetime(2024, 1, 7, 0), 1.0, "UTC", day, 60.0),
+            (dt.datetime(2024, 1, 7, 4), 2.0, "America/New_York", day, 70.0),
+            (dt.datetime(2024, 1, 7, 5), 2.0, "America/New_York", day, 80.0)]
+    stage = spark.createDataFrame(rows, "fetch_time timestamp_ntz, latitude double, timezone string, "
+                                        "local_date date, forecast_f double").withColumn("longitude", F.lit(0.0))
+    got = {r.latitude: (r.target_date, r.forecast_max_f) for r in models.forecast_daily_highs(stage).collect()}
+    assert got == {1.0: (dt.date(2024, 1, 6), 50.0), 2.0: (dt.date(2024, 1, 6), 70.0)}
+
+
 def test_mixed_units_and_anomalies_on_built_rows(spark):
     # Made-up fact rows: one location-day mixing units, one in a single unit.
     t = dt.datetime(2024, 2, 1, 10)
