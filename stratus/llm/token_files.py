@@ -31,6 +31,7 @@ from stratus.session import scratch_dir
 #: Characters that the tokenizer's split pattern treats as white space.
 _WHITE = r"\t-\r \x85\xa0  -     　"
 _CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+_SPACE = re.compile(f"[{_WHITE}]+")
 #: Chunks remembered per process before the longer ones go; chunks encoded at once.
 _CHUNKS, _TOGETHER = 500_000, 500
 
@@ -56,8 +57,9 @@ class ChunkEncoder:
     def _learn(self, chunks: list[str]) -> None:
         groups, group = [], []
         for chunk in chunks:
-            # Only a chunk that begins with white space can follow another one.
-            if len(group) == _TOGETHER or group and not chunk[0].isspace():
+            # Only a chunk that begins with white space can follow another one, and
+            # none can follow white space alone: the two would be split as one run.
+            if len(group) == _TOGETHER or group and (not _SPACE.match(chunk) or _SPACE.fullmatch(group[-1])):
                 groups.append(group)
                 group = []
             group.append(chunk)

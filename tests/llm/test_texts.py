@@ -45,6 +45,14 @@ def test_token_files_round_trip_in_id_order(spark, workdir):
     assert {r.id: r.start for r in found} == dict(enumerate(starts[:-1].tolist()))
 
 
+def test_white_space_at_the_end_keeps_its_ids():
+    with open(token_files.tokenizer_path(), "rb") as file:
+        encoder = token_files.ChunkEncoder(file.read())
+    texts = ["One\n", "One\n\n", "One\n ", "One\n\nWord", "One\n\n\nWord", "One\n  Word", "end!", "\x1c!"]
+    found = [np.frombuffer(ids, np.uint32).tolist() for ids in encoder.encode_batch(texts)]
+    assert found == [encoder.library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_codes_of_all_lengths():
     values = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     for count in range(len(values) + 1):
