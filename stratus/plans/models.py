@@ -21,12 +21,11 @@ SITE = ["latitude", "longitude"]
 MONTH_COLUMNS = [f"m{m:02d}" for m in range(1, 13)]
 
 
-def monthly_profiles(days: DataFrame, min_months: int = 6) -> DataFrame:
+def monthly_profiles(days: DataFrame) -> DataFrame:
     """Per site, mean daily temperature (F) for each calendar month.
 
-    Sites with fewer than ``min_months`` months of data are left out; the
-    months a kept site lacks take that site's overall mean, so a profile
-    describes shape without inventing seasons.
+    Every site with data has a profile.  The months it lacks take its overall
+    mean, so a profile describes shape without inventing seasons.
     """
     monthly = (days.where(F.col("avg_f").isNotNull())
                .groupBy(*SITE, F.month("reading_date").alias("m"))
@@ -40,7 +39,7 @@ def monthly_profiles(days: DataFrame, min_months: int = 6) -> DataFrame:
         F.filter(F.array(*[F.col(str(m)) for m in range(1, 13)]), lambda x: x.isNotNull()),
         F.lit(0.0), lambda acc, x: acc + x) / present
     wide = wide.withColumn("_n", present).withColumn("_mean", mean_all)
-    return wide.where(F.col("_n") >= min_months).select(
+    return wide.select(
         *SITE, *[F.coalesce(F.col(str(m)), F.col("_mean")).alias(MONTH_COLUMNS[m - 1])
                  for m in range(1, 13)],
         F.col("_n").alias("months_observed"))
@@ -50,20 +49,16 @@ def site_climate_clusters(days: DataFrame, k: int = 5, seed: int = 7) -> DataFra
     """Cluster sites by their monthly mean temperature profiles (k-means).
 
     Profiles are standardised per month before clustering.  Returns one row
-    per clustered site with its cluster, annual mean, warmest-minus-coldest
+    per site with temperatures: its cluster, annual mean, warmest-minus-coldest
     month range and months observed.
     """
     profiles = monthly_profiles(days)
     assembled = VectorAssembler(inputCols=MONTH_COLUMNS, outputCol="_raw").transform(profiles)
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     scaled = scaler.fit(assembled).transform(assembled)
-    n_sites = profiles.count()
-    if n_sites >= 2:
-        model = KMeans(k=min(k, n_sites), seed=seed, featuresCol="_features",
-                       predictionCol="cluster").fit(scaled)
-        clustered = model.transform(scaled)
-    else:
-        clustered = scaled.withColumn("cluster", F.lit(0))
+    # The block solver fails where fewer than k profiles differ.
+    model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster", solver="row").fit(scaled)
+    clustered = model.transform(scaled)
     months = [F.col(c) for c in MONTH_COLUMNS]
     return clustered.select(
         *SITE, F.col("cluster").cast("int").alias("cluster"),

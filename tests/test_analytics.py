@@ -265,3 +265,12 @@ def test_mixed_units_and_anomalies_on_built_rows(spark):
     mean = sum(vals) / len(vals)
     sd = math.sqrt(sum((v - mean) ** 2 for v in vals) / (len(vals) - 1))
     assert math.isclose(found[0].score, (120.0 - mean) / sd)
+
+
+@pytest.mark.parametrize("sites", [1, 3, 8])
+def test_every_site_gets_a_climate_cluster(spark, sites):
+    rows = [(float(site), 1.0, dt.date(2024, month, 1), 50.0 + 10 * site + month)
+            for site in range(sites) for month in range(1, 13 if site % 2 else 2)]
+    found = models.site_climate_clusters(spark.createDataFrame(rows, [*SITE, "reading_date", "avg_f"])).collect()
+    assert {r.latitude: r.months_observed for r in found} == {float(s): 12 if s % 2 else 1 for s in range(sites)}
+    assert len({r.cluster for r in found}) == min(sites, 5)
