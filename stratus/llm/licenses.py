@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -115,25 +114,53 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
+def _in_common(words: list[str], template: list[str], longest: int) -> list[int]:
+    """For each place, how many of the template's words the next ``longest`` words
+    have, in any order: an alignment there cannot have more."""
+    missing, common, counts = Counter(template), 0, []
+    for at in range(len(words) + longest):
+        if at >= longest:
+            counts.append(common)
+            if (word := words[at - longest]) in missing:
+                missing[word] += 1
+                common -= missing[word] > 0
+        if at < len(words) and (word := words[at]) in missing:
+            common += missing[word] > 0
+            missing[word] -= 1
+    return counts
+
+
 def stretches(words: list[str], template: list[str], least: float) -> list[tuple[float, int, int]]:
     """``(coverage, first word, last word)`` of stretches that cover ``least`` of a
-    template or more, without overlap.  A stretch begins with one of the template's
-    first three words.  It is at most a quarter longer than the template, so that a
-    second copy adds few words to it, or twice as long as a short template."""
+    template or more, without overlap.  A stretch may begin with any of the
+    template's words, as openings are cut off or changed.  It is at most a quarter
+    longer than the template, so that a second copy adds few words to it, or twice
+    as long as a short template."""
     size, vocabulary = len(template), set(template)
     longest = 2 * size if size < _SHORT else size * 5 // 4
     needed = size if size < _SHORT else least * size
-    known = [0, *accumulate(word in vocabulary for word in words)]
+
+    def aligned(first: int) -> list[tuple[int, int]]:
+        # The empty word keeps the template's end from being tied to the stretch's end.
+        return [(first + i, j) for i, j in align([*words[first:first + longest], ""], template)]
+
     found, free = [], 0
-    for first, word in enumerate(words):
-        end = min(first + longest, len(words))
-        if first < free or word not in template[:3] or known[end] - known[first] < needed:
+    for first, common in enumerate(_in_common(words, template, longest)):
+        if first < free or common < needed or words[first] not in vocabulary:
             continue
-        # The empty word keeps the template's end from being tied to the stretch's end.
-        pairs = align([*words[first:end], ""], template)
-        if len(pairs) >= needed:
-            free = first + pairs[-1][0] + 1
-            found.append((len(pairs) / size, first + pairs[0][0], free - 1))
+        pairs = best = aligned(first)
+        if len(pairs) < needed:
+            continue
+        # Words before the notice may have been taken for its own, and its end be out of
+        # reach for them.  Leaving out more words than are missing cannot pay.
+        for left_out, (place, _) in enumerate(pairs):
+            if left_out > size - len(best):
+                break
+            again = aligned(place)
+            if len(again) >= needed:
+                best = max(best, again, key=lambda p: 2 * len(p) - (p[-1][0] - p[0][0]))
+        free = best[-1][0] + 1
+        found.append((len(best) / size, best[0][0], free - 1))
     return found
 
 

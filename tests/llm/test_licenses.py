@@ -40,3 +40,14 @@ def test_changed_and_repeated_notices(spark):
     assert first.license == second.license == "MIT" and 0.8 <= first.coverage < 1
     assert first.start == 150_000 and first.end < second.start and text[second.end:] == "."
     assert none == []
+
+
+def test_notices_with_missing_and_changed_openings(spark):
+    words = TEMPLATES["MIT"][0].split()
+    cut, changed = " ".join(words[3:]), " ".join(["You", "may", "now", *words[3:]])
+    bsd = " ".join(TEMPLATES["BSD-3-Clause"][0].split()[12:])
+    texts = [cut, f"This is the software of the authors. {cut}", f"Terms: {changed}", f"{cut}\n\n{changed}", bsd]
+    results = found(spark, texts)
+    assert [[r.license for r in result] for result in results] == [["MIT"]] * 3 + [["MIT"] * 2, ["BSD-3-Clause"]]
+    for text, result in zip(texts[:3], results):
+        assert result[0].coverage == 84 / 87 and text[result[0].start:].startswith("granted, free")
