@@ -7,6 +7,8 @@ the group holds.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -20,10 +22,11 @@ SITE = ["latitude", "longitude"]
 HLL_LG_K = 12
 # Relative rank accuracy of the quantile sketch: 1 / 10000 of the group.
 QUANTILE_ACCURACY = 10000
-# Items tracked by the frequent-items sketch; its count error stays below
-# a few per mille of the month's payloads.
-HEAVY_TRACKED = 2048
-HEAVY_K = 64
+# Items that the frequent-items sketch tracks and returns, times the share asked
+# for: its count error stays below a twentieth of that share, and more items are
+# returned than can reach it.
+HEAVY_TRACKED = 102.4
+HEAVY_K = 3.2
 
 
 def _site_token(lat: str = "latitude", lon: str = "longitude") -> F.Column:
@@ -59,7 +62,8 @@ def approx_heavy_sites(parsed: DataFrame, share: float = 0.05) -> DataFrame:
 
     A frequent-items sketch per month finds candidate heavy sites and
     estimates their counts; a site is reported when its estimate reaches
-    ``share`` of the month's payloads, less the sketch's error margin.
+    ``share`` of the month's payloads, less a tenth for the sketch's error.
+    The sketch grows as ``share`` falls; Spark refuses shares under about 0.0001.
     """
     rows = parsed.where(F.col("fetch_time").isNotNull() & F.col("latitude").isNotNull()
                         & F.col("longitude").isNotNull())
@@ -68,14 +72,15 @@ def approx_heavy_sites(parsed: DataFrame, share: float = 0.05) -> DataFrame:
     site = F.concat_ws("|", F.col("latitude").cast("string"), F.col("longitude").cast("string"))
     months = rows.groupBy(F.trunc("fetch_time", "month").cast("date").alias("month")).agg(
         F.count(F.lit(1)).alias("month_payloads"),
-        F.call_function("approx_top_k", site, F.lit(HEAVY_K), F.lit(HEAVY_TRACKED))
+        F.call_function("approx_top_k", site, F.lit(ceil(HEAVY_K / share)),
+                        F.lit(ceil(HEAVY_TRACKED / share)))
         .alias("_top"),
     )
     items = months.select("month", "month_payloads", F.explode("_top").alias("_t"))
-    # Report at 4.5% of the month: every site at or above 5% is kept even
-    # when its estimate is low by the sketch's error, and sites below 4% are
-    # dropped even when it is high.
-    floor = F.lit(share - 0.005) * F.col("month_payloads")
+    # Every site at or above the share is kept even when its estimate is low by
+    # the sketch's error, and sites below four fifths of it are dropped even when
+    # it is high.
+    floor = F.lit(0.9 * share) * F.col("month_payloads")
     parts = F.split(F.col("_t.item"), r"\|")
     return items.where(F.col("_t.count") >= floor).select(
         "month", parts[0].cast("double").alias("latitude"),

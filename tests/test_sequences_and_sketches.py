@@ -145,3 +145,10 @@ def test_heavy_sites_and_quantiles_within_bounds(spark, medium_tables):
         for p, v in ((0.1, q.p10_f), (0.5, q.p50_f), (0.9, q.p90_f)):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and any(abs(rk - p * n) <= 0.01 * n + 1 for rk in ranks)
+
+
+def test_heavy_sites_at_a_small_share(spark):
+    rows = spark.range(8000).select(F.lit(dt.datetime(2024, 5, 2)).alias("fetch_time"),
+                                    (F.col("id") % 80).cast("double").alias("latitude"), F.lit(1.0).alias("longitude"))
+    found = approx.approx_heavy_sites(rows, share=0.01).collect()
+    assert sorted((r.latitude, r.fetches_estimate) for r in found) == [(float(site), 100) for site in range(80)]
