@@ -111,6 +111,14 @@ def test_mix_meets_its_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(len(r.moments) for r in plan)
 
 
+def test_documents_without_words_are_read_with_their_source(spark):
+    rows = [(i, "a", text) for i, text in enumerate(["w " * 50, "w " * 40, None, "", " \n"])]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    plan = {r.id: r for r in mixing.plan_mix(docs).collect()}
+    assert all(len(r.moments) == r.times and r.times >= 1 for r in plan.values())
+    assert {r.doc_id for r in mixing.mix(docs).collect()} == set(range(5))
+
+
 def test_segments_match_the_definition():
     # Cut out the best segment, then do the same on both sides of it.
     def cut(scores, start=0):
