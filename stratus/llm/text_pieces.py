@@ -66,3 +66,27 @@ def lower_case_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends)
     found = numbered(data[inside[1:-1]], np.concatenate([[0], np.cumsum(ends - begins)]))
     return found.dictionary, np.asarray(found.indices), np.searchsorted(begins, offsets)
+
+
+#: Last bytes of characters that count as white space: ASCII, and longer ones.
+_BLANK, _LONG_BLANK = np.zeros(256, bool), np.zeros(256, bool)
+_BLANK[[9, 10, 11, 12, 13, 32]] = True
+_LONG_BLANK[[*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = True
+
+
+def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Texts cut before every space or line feed that follows another character than
+    white space.  Tokenizers that join nothing to the white space after it treat each
+    piece alike wherever it stands.
+
+    Returns the different pieces, the number of the piece at every place of all texts
+    in a row, and the place where each text begins, the end included.
+    """
+    data, offsets = text_bytes(texts)
+    cut = np.flatnonzero((data[1:] == 32) | (data[1:] == 10)) + 1
+    last, lead = data[cut - 1], data[np.maximum(cut, 2) - 2]
+    # Letters such as the German umlauts follow the byte 0xC3; no white space does.
+    cut = cut[~(_BLANK[last] | _LONG_BLANK[last] & (lead != 0xC3))]
+    borders = np.union1d(cut, offsets)
+    found = numbered(data, borders)
+    return found.dictionary, np.asarray(found.indices), np.searchsorted(borders, offsets)
