@@ -8,7 +8,7 @@ stored.  Reading the table backwards from the end gives the ids.  Two tokens may
 stand side by side when no merge across their border had its turn before the
 merges that built them.
 
-Words repeat, so each process keeps the ids of the words that it has seen.
+Words repeat, so each different one of a batch of texts is encoded once.
 """
 
 from __future__ import annotations
@@ -26,11 +26,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.tables import read_table
-from stratus.llm.word_cache import forget_long
+from stratus.llm.text_pieces import PieceMemory, cut_apart, joined_bytes, small_batches, text_values
 
 SPACE = "▁"
-#: Words and token pairs remembered per process.
-_WORDS, _PAIRS = 400_000, 1_000_000
+#: Bytes of text encoded together, and token pairs remembered per process.
+_BATCH_BYTES, _PAIRS = 8 << 20, 200_000
 _CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -46,11 +46,12 @@ class PieceEncoder:
         special = [lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i) for i in range(len(self.pieces))]
         self.ids = {p: i for i, p in enumerate(self.pieces) if not special[i]}
         self.lengths = [len(p) for p in self.pieces]
+        self.joined = joined_bytes(p.replace(SPACE, " ").encode() for p in self.ids)
         self.characters = {p for p in self.ids if len(p) == 1}
         self.byte_ids = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.parts: dict[int, tuple[int, int]] = {}
         self.pairs: dict[int, bool] = {}
-        self.words: dict[str, bytes] = {}
+        self.memory = PieceMemory()
         self.automaton = ahocorasick.Automaton()
         # Ids rise from the first merge to the last; single characters are never merged.
         for piece, token in self.ids.items():
@@ -118,31 +119,32 @@ class PieceEncoder:
         ids.reverse()
         return ids
 
-    def _new_word(self, word: str) -> bytes:
+    def _piece(self, piece: str) -> list[int]:
+        """Ids of a piece of text that stands after white space or a letter."""
         if len(self.pairs) > _PAIRS:
             self.pairs.clear()
-        if len(self.words) > _WORDS:
-            forget_long(self.words)
-        # Merges of space marks all have one rank, so that prefixes of a run are
-        # not unique; the library encodes the few words with such runs, with the
-        # first mark left to it.
-        ids = self.library.encode(word[1:].replace(SPACE, " ")) if word[:2] == 2 * SPACE else self._word(word)
-        packed = self.words[word] = array("i", ids).tobytes()
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as packed 32-bit integers, without an end id."""
-        if not text:
-            return b""
-        if "  " in text or SPACE in text or text[0] == " " or text[-1] == " ":
-            words = _CHUNK.findall(SPACE + text.replace(" ", SPACE))
-        else:
-            words = (SPACE + text.replace(" ", " " + SPACE)).split(" ")
-        known, new = self.words.get, self._new_word
-        return b"".join([known(w) or new(w) for w in words])
-
-    def decode(self, ids: list[int]) -> str:
-        return self.library.decode(ids)
+        ids = []
+        for word in _CHUNK.findall(piece.replace(" ", SPACE)):
+            # Merges of space marks all have one rank, so that prefixes of a run are
+            # not unique; the library encodes the few words with such runs, with the
+            # first mark left to it.
+            ids += self.library.encode(word[1:].replace(SPACE, " ")) if word[:2] == 2 * SPACE else self._word(word)
+        return ids
+
+    def encode(self, texts: pa.Array, end: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, with an end id after each if wanted, and where
+        each text begins, the end included.  NULL counts as empty."""
+        found, sizes = [], []
+        for _, batch in small_batches(texts, _BATCH_BYTES):
+            spaced = pa.array([t and " " + t for t in batch.to_pylist()], pa.large_string())
+            pieces, codes, starts = cut_apart(spaced, self.joined)
+            ids = self.memory.values(
+                pieces.to_pylist(), lambda new: [array("i", self._piece(p.decode())).tobytes() for p in new])
+            joined, borders = text_values(ids, np.int32, codes, starts, self.end_id if end else None)
+            found.append(joined)
+            sizes.append(np.diff(borders))
+        return (np.concatenate([np.zeros(0, np.int32), *found]),
+                np.cumsum(np.concatenate([np.zeros(1, np.int64), *sizes])))
 
 
 @lru_cache(maxsize=1)
@@ -150,6 +152,11 @@ def _encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
+@lru_cache(maxsize=1)
+def _library(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 def _model_bytes(path: str) -> bytes:
     """The model is read once, where the job starts; tasks get its bytes (some
     hundred KB, whatever the corpus)."""
@@ -163,11 +170,8 @@ def encode(text: Column, model_path: str, end: bool = True) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(model)
-        tail = array("i", [encoder.end_id] if end else []).tobytes()
-        packed = [encoder.encode(t.as_py() or "") + tail for t in texts]
-        ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        found, borders = _encoder(model).encode(texts, end)
+        return pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(found))
 
     return ids(text)
 
@@ -178,8 +182,8 @@ def decode(ids: Column, model_path: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(batch: pa.Array) -> pa.Array:
-        encoder = _encoder(model)
-        return pa.array((encoder.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in batch),
+        library = _library(model)
+        return pa.array((library.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in batch),
                         pa.string())
 
     return texts(ids)

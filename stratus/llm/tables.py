@@ -12,7 +12,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to the shared scratch folder and return the written copy.
 
     Several steps can then read one result without computing it again, and a
@@ -20,5 +20,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     that every executor reaches.
     """
     path = scratch_dir(df.sparkSession, name) + "/table"
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

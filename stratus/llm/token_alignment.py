@@ -29,21 +29,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stratus.llm.tables import read_table, stored
-from stratus.llm.text_pieces import cut_before_spaces, small_batches
+from stratus.llm.text_pieces import byte_of_character, cut_before_spaces, small_batches, spread
 
 #: Bytes of text in a segment, parts of the ids, runs merged at once, pairs of a run
 #: looked at together, and text pieces encoded as one text.
 _SEGMENT_BYTES, _PARTS, _RUNS, _BLOCK, _TOGETHER = 8 << 20, 16, 64, 1 << 16, 1000
 
 
-def _byte_of_character() -> dict[str, int]:
-    """Byte-level vocabularies spell printable bytes as themselves and the others,
-    in ascending order, with the characters from 256 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    other = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-
-
 class TokenAligner:
     """Two tokenizers and the bytes that each of their tokens stands for."""
 
@@ -51,7 +43,7 @@ class TokenAligner:
         self.a = Tokenizer.from_buffer(byte_level)
         self.a.encode_special_tokens = True  # their names in a text are text
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        spelled, vocabulary = _byte_of_character(), self.a.get_vocab()
+        spelled, vocabulary = byte_of_character(), self.a.get_vocab()
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for piece, token in vocabulary.items():
             self.a_bytes[token] = bytes(spelled.get(c, 63) for c in piece)
@@ -111,11 +103,6 @@ def _counted(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.nd
     return keys[first], np.add.reduceat(weights[order], first) if len(first) else weights[:0]
 
 
-def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """``starts[i], starts[i] + 1, ...``, ``counts[i]`` numbers for every ``i``."""
-    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-
-
 class PieceLinks:
     """Groups and links within text pieces."""
 
@@ -137,7 +124,7 @@ class PieceLinks:
         (a_key, a_times), (b_key, b_times) = _counted(a_group << 32 | a), _counted(b_group << 32 | b)
         b_first = np.searchsorted(b_key >> 32, np.arange(len(shared) + 1))
         partners = np.diff(b_first)[a_key >> 32]
-        left, right = np.repeat(np.arange(len(a_key)), partners), _spread(b_first[a_key >> 32], partners)
+        left, right = np.repeat(np.arange(len(a_key)), partners), spread(b_first[a_key >> 32], partners)
         pair = (a_key[left] & 0xFFFFFFFF) << 32 | b_key[right] & 0xFFFFFFFF
         #: Links of all pieces one after the other: the pair of ids, and how often.
         self.pairs, self.pair = np.unique(pair, return_inverse=True)
@@ -218,7 +205,7 @@ def _segment(aligner: TokenAligner, texts: pa.Array) -> tuple[dict, list[tuple[n
     keep = ~bad[doc]
     seen, often = _counted(doc[keep] * len(pieces) + codes[keep])
     doc, piece = np.divmod(seen, max(len(pieces), 1))
-    at = _spread(links.first_link[piece], links.links[piece])
+    at = spread(links.first_link[piece], links.links[piece])
     record, n_links = _counted(links.pair[at] * len(texts) + np.repeat(doc, links.links[piece]),
                                links.times[at] * np.repeat(often, links.links[piece]))
     pair, doc = np.divmod(record, max(len(texts), 1))

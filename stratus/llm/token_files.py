@@ -12,8 +12,8 @@ a small table beside them.
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,22 +25,19 @@ from tokenizers import Tokenizer
 
 from stratus.llm.byte_codec import pack, unpack
 from stratus.llm.tables import read_table, stored
-from stratus.llm.word_cache import forget_long
+from stratus.llm.text_pieces import (PieceMemory, byte_of_character, cut_apart, joined_bytes, small_batches,
+                                     text_values)
 from stratus.session import scratch_dir
 
-#: Characters that the tokenizer's split pattern treats as white space.
-_WHITE = r"\t-\r \x85\xa0  -     　"
-_CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-_SPACE = re.compile(f"[{_WHITE}]+")
-#: Chunks remembered per process before the longer ones go; chunks encoded at once.
-_CHUNKS, _TOGETHER = 500_000, 500
+#: Bytes of text encoded together, and text pieces encoded as one text.
+_BATCH_BYTES, _TOGETHER = 8 << 20, 500
 
 
 class ChunkEncoder:
-    """Encodes with the tokenizers library, each different word once.
+    """Encodes with the tokenizers library, each different piece of a batch once.
 
-    A byte-level BPE never joins a letter to the white space after it, so a text
-    can be cut there.  New words are encoded many at a time, and the ids are
+    Texts are cut wherever the vocabulary has no entry that could reach across.  Many
+    pieces are encoded as one text, with a line feed between them, and the ids are
     divided up again by the bytes that they stand for.
     """
 
@@ -48,41 +45,41 @@ class ChunkEncoder:
         self.library = Tokenizer.from_buffer(definition)
         self.library.encode_special_tokens = True  # their names in a text are text
         vocabulary = self.library.get_vocab()
-        # Byte-level pieces spell each byte with one character.
-        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for piece, token in vocabulary.items():
-            self.lengths[token] = len(piece)
-        self.chunks: dict[str, bytes] = {}
-
-    def _learn(self, chunks: list[str]) -> None:
-        groups, group = [], []
-        for chunk in chunks:
-            # Only a chunk that begins with white space can follow another one, and
-            # none can follow white space alone: the two would be split as one run.
-            if len(group) == _TOGETHER or group and (not _SPACE.match(chunk) or _SPACE.fullmatch(group[-1])):
-                groups.append(group)
-                group = []
-            group.append(chunk)
-        groups.append(group)
-        texts = ["".join(g) for g in groups]
-        for group, found in zip(groups, self.library.encode_batch_fast(texts, add_special_tokens=False)):
-            ids = np.array(found.ids, np.uint32)
-            ends = np.cumsum([len(chunk.encode()) for chunk in group])
-            cuts = np.searchsorted(np.cumsum(self.lengths[ids]), ends, side="right") * 4
-            packed, start = ids.tobytes(), 0
-            for chunk, end in zip(group, cuts.tolist()):
-                self.chunks[chunk] = packed[start:end]
-                start = end
-
-    def encode_batch(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as packed 32-bit integers."""
-        split = [_CHUNK.findall(text) for text in texts]
-        if len(self.chunks) > _CHUNKS:
-            forget_long(self.chunks)
-        if new := {chunk for chunks in split for chunk in chunks if chunk not in self.chunks}:
-            self._learn(sorted(new))
-        known = self.chunks.__getitem__
-        return [b"".join(map(known, chunks)) for chunks in split]
+        spelled = byte_of_character()
+        entries = {token: bytes(spelled.get(c, 63) for c in piece) for piece, token in vocabulary.items()}
+        self.lengths = np.zeros(max(entries) + 1, np.int64)
+        self.lengths[list(entries)] = list(map(len, entries.values()))
+        self.joined = joined_bytes(entries.values())
+        self.memory = PieceMemory()
+
+    def _piece_ids(self, encoded: list[bytes]) -> list[bytes]:
+        """Ids of each piece as packed 32-bit integers."""
+        pieces = [piece.decode() for piece in encoded]
+        # White space at the end of a piece, or a run of it at the start, would be
+        # split together with the line feed.
+        alone = [p[-1].isspace() or p[:2].isspace() for p in pieces]
+        groups, group, feeds = [], [], np.ones(len(pieces), np.int64)
+        for i, piece in enumerate(pieces):
+            if group and (alone[i] or alone[i - 1] or len(group) == _TOGETHER):
+                groups.append("\n".join(group))
+                group, feeds[i - 1] = [], 0
+            group.append(piece)
+        groups.append("\n".join(group))
+        feeds[-1] = 0
+        found = self.library.encode_batch_fast(groups, add_special_tokens=False)
+        ids = np.concatenate([np.array(f.ids, np.uint32) for f in found])
+        sizes = np.stack([list(map(len, encoded)), feeds], axis=1).ravel()
+        ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum(sizes), side="right") * 4
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in zip([0, *ends[1:-1:2].tolist()], ends[::2].tolist())]
+
+    def encode_batch(self, texts: pa.Array, end_id: int | None = None) -> Iterator[np.ndarray]:
+        """Ids of each text, closed with ``end_id`` if given."""
+        for _, batch in small_batches(texts, _BATCH_BYTES):
+            pieces, codes, starts = cut_apart(batch, self.joined)
+            ids = self.memory.values(pieces.to_pylist(), self._piece_ids)
+            ids, borders = text_values(ids, np.uint32, codes, starts, end_id)
+            yield from map(ids.__getitem__, map(slice, borders, borders[1:]))
 
 
 @lru_cache(maxsize=1)
@@ -104,16 +101,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder, end, out = _encoder(definition), np.uint32(end_id).tobytes(), []
-        for start in range(0, len(texts), 1000):
-            part = [t or "" for t in texts.slice(start, 1000).to_pylist()]
-            out += [np.frombuffer(ids + end, np.uint32).astype(np.uint16 if small else np.uint32).tobytes()
-                    for ids in encoder.encode_batch(part)]
-        return pa.array(out, pa.binary())
+        return pa.array((ids.astype(width).tobytes() for ids in _encoder(definition).encode_batch(texts, end_id)),
+                        pa.binary())
 
-    small = max(end_id, Tokenizer.from_buffer(definition).get_vocab_size()) <= 0xFFFF
-    width = np.uint16 if small else np.uint32
-    plain = stored(docs.select(F.col(id_col).alias("id"), encode(F.col(text_col)).alias("ids")), "plain-ids")
+    width = np.uint16 if max(end_id, Tokenizer.from_buffer(definition).get_vocab_size()) <= 0xFFFF else np.uint32
+    plain = stored(docs.select(F.col(id_col).alias("id"), encode(F.col(text_col)).alias("ids")), "plain-ids",
+                   compression="zstd")
 
     def count(batches):
         total = np.zeros(0, np.int64)
@@ -140,9 +133,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             ["control", "data", "n_tokens"])
 
     spark = docs.sparkSession
-    (plain.select("id", code(F.col("ids")).alias("code")).select("id", "code.*")
-     .repartitionByRange("id").sortWithinPartitions("id", "n_tokens", "data")
-     .select("id", F.spark_partition_id().alias("part"), "n_tokens", "control", "data")
+    # Documents are put in order before they are coded: finding the ranges reads a
+    # sample first, and would code all of them twice.
+    (plain.repartitionByRange("id").sortWithinPartitions("id", "ids")
+     .select("id", F.spark_partition_id().alias("part"), code(F.col("ids")).alias("code"))
+     .select("id", "part", "code.n_tokens", "code.control", "code.data")
      .write.option("compression", "zstd").parquet(f"{path}/tokens"))
     spark.createDataFrame(list(enumerate(ranked)), "rank long, token long").coalesce(1).write.parquet(f"{path}/ranks")
 

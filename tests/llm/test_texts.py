@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -49,7 +50,7 @@ def test_white_space_at_the_end_keeps_its_ids():
     with open(token_files.tokenizer_path(), "rb") as file:
         encoder = token_files.ChunkEncoder(file.read())
     texts = ["One\n", "One\n\n", "One\n ", "One\n\nWord", "One\n\n\nWord", "One\n  Word", "end!", "\x1c!"]
-    found = [np.frombuffer(ids, np.uint32).tolist() for ids in encoder.encode_batch(texts)]
+    found = [ids.tolist() for ids in encoder.encode_batch(pa.array(texts))]
     assert found == [encoder.library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
