@@ -16,7 +16,9 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import ahocorasick
 import numpy as np
@@ -131,20 +133,15 @@ class PieceEncoder:
             ids += self.library.encode(word[1:].replace(SPACE, " ")) if word[:2] == 2 * SPACE else self._word(word)
         return ids
 
-    def encode(self, texts: pa.Array, end: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, with an end id after each if wanted, and where
-        each text begins, the end included.  NULL counts as empty."""
-        found, sizes = [], []
+    def encode(self, texts: pa.Array, end: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of some texts after the other in a row, with an end id after each text if
+        wanted, and where each text begins, the end included.  NULL counts as empty."""
         for _, batch in small_batches(texts, _BATCH_BYTES):
             spaced = pa.array([t and " " + t for t in batch.to_pylist()], pa.large_string())
             pieces, codes, starts = cut_apart(spaced, self.joined)
             ids = self.memory.values(
                 pieces.to_pylist(), lambda new: [array("i", self._piece(p.decode())).tobytes() for p in new])
-            joined, borders = text_values(ids, np.int32, codes, starts, self.end_id if end else None)
-            found.append(joined)
-            sizes.append(np.diff(borders))
-        return (np.concatenate([np.zeros(0, np.int32), *found]),
-                np.cumsum(np.concatenate([np.zeros(1, np.int64), *sizes])))
+            yield text_values(ids, np.int32, codes, starts, self.end_id if end else None)
 
 
 @lru_cache(maxsize=1)
@@ -170,8 +167,9 @@ def encode(text: Column, model_path: str, end: bool = True) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        found, borders = _encoder(model).encode(texts, end)
-        return pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(found))
+        found = [pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(ids))
+                 for ids, borders in _encoder(model).encode(texts, end)]
+        return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
     return ids(text)
 
@@ -202,12 +200,24 @@ def tokenized(docs: DataFrame, text_col: str = "text", out: str = "ids", *,
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every whole text of ``documents``, decode it again, and return the
-    number of ids with digests of the ids and of the decoded text."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    # With coalesce() between them, decoding reads the ids instead of encoding again.
-    ids = F.coalesce("ids", F.array().cast("array<int>"))
-    both = tokenized(docs).withColumn("decoded", decode(ids, model_path()))
-    return both.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    number of ids with digests of the ids and of the decoded text.
+
+    Both ways are gone in one place, so that ids don't travel to a second set of
+    processes just to be decoded.
+    """
+    model = _model_bytes(model_path())
+
+    @F.arrow_udf("struct<n_tokens long, ids_sha256 string, decoded_sha256 string>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoder, rows = _encoder(model), []
+        for found, borders in encoder.encode(texts):
+            for start, end in zip(borders, borders[1:]):
+                ids = found[start:end].tolist()
+                rows.append((len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+                             sha256(encoder.library.decode(ids).encode()).hexdigest()))
+        return pa.StructArray.from_arrays(
+            [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.int64(), pa.string(), pa.string()))],
+            ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = read_table(spark, tables_dir, "documents")
+    return docs.select("doc_id", there_and_back("text").alias("found")).select("doc_id", "found.*")

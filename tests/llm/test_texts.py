@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import zlib
@@ -31,6 +32,20 @@ def test_piece_ids_equal_the_library(spark):
         assert row.ids == library.encode(row.text or "", add_eos=True)
 
 
+def test_round_trip_report(spark, small_tables):
+    library = sentencepiece.SentencePieceProcessor(model_file=piece_bpe.model_path())
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_tables}/documents.parquet").collect()}
+    report = piece_bpe.token_round_trip(spark, small_tables)
+    assert report.dtypes == [("doc_id", "bigint"), ("n_tokens", "bigint"), ("ids_sha256", "string"),
+                             ("decoded_sha256", "string")]
+    rows = report.collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        ids = library.encode(texts[row.doc_id], add_eos=True)
+        digests = (hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), library.decode(ids)))
+        assert tuple(row)[1:] == (len(ids), *digests)
+
+
 def test_token_files_round_trip_in_id_order(spark, workdir):
     docs = numbered(spark, TEXTS).orderBy("text")
     path = os.path.join(workdir, "files")
