@@ -359,12 +359,11 @@ def upsert_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _full_build(wh: Warehouse, raw: DataFrame, run_ts: str) -> None:
     """Build every stored layer from ``raw``, replacing earlier contents."""
-    parsed = _parsed_once(raw)
-    stage = staging.stage_parsed(parsed)
-    wh.overwrite("dim_date", star.dim_date(stage))
-    wh.overwrite("dim_location", star.dim_location(parsed))
-    wh.overwrite("dim_units", star.dim_units(parsed))
-    wh.overwrite("fact_readings", star.enriched_fact(stage))
+    staged = wh.stage_readings(incremental.keyed_readings(raw), "full-build")
+    wh.overwrite("dim_date", star.dim_date(staged))
+    wh.overwrite("dim_location", star.dim_location(staged))
+    wh.overwrite("dim_units", star.dim_units(staged))
+    wh.overwrite("fact_readings", star.fact_rows(staged))
     fact = wh.read("fact_readings")
     star_rows = star.star_join(fact, wh.read("dim_location"), wh.read("dim_date"))
     wh.overwrite("daily_trends", star.daily_trends(star_rows, run_ts))
@@ -402,14 +401,13 @@ def _refresh(spark: SparkSession, tables_dir: str, quality_rules: bool = False,
     batch = all_raw.where((F.col("fetch_time") >= _ts(REFRESH_CUTOFF))
                           & (F.col("fetch_time") < _ts(REFRESH_UNTIL)))
     append_raw(batch, raw_dir)
-    result = run_daily_refresh(wh, read_raw_store(spark, raw_dir), REFRESH_AS_OF, REFRESH_RUN_TS,
-                               landed=batch)
+    result = run_daily_refresh(wh, batch, REFRESH_AS_OF, REFRESH_RUN_TS)
     if quality_rules:
         rules = read_table(spark, tables_dir, "quality_rules")
         layers = {n: wh.read(n) for n in ("dim_date", "dim_location", "dim_units",
                                           "fact_readings", "daily_trends")}
         layers["fact_readings"] = layers["fact_readings"].drop("local_date")
-        layers["stage_hourly"] = _stage(read_raw_store(spark, raw_dir).drop("fetch_date"))
+        layers["stage_hourly"] = wh.staged_readings().select(*staging.STAGE_COLUMNS)
         report = quality.quality_report(layers, rules).withColumn(
             "run_date", F.lit(dt.date.fromisoformat(REFRESH_AS_OF)))
         report.write.mode("append").partitionBy("run_date").parquet(wh.path("quality_results"))
@@ -417,42 +415,31 @@ def _refresh(spark: SparkSession, tables_dir: str, quality_rules: bool = False,
     return result
 
 
-def run_daily_refresh(wh: Warehouse, raw: DataFrame, as_of: str, run_ts: str,
-                      landed: DataFrame | None = None) -> dict:
-    """Refresh dimensions, then the fact, then the mart, from the raw store.
+def run_daily_refresh(wh: Warehouse, landed: DataFrame, as_of: str, run_ts: str) -> dict:
+    """Refresh dimensions, then the fact, then the mart, with newly landed raw rows.
 
-    Dimensions merge every member of the refresh input (``landed``, the
-    newly landed rows, when the stored dimensions already cover the rest of
-    the raw store); the fact recomputes readings in the lookback and
-    rewrites only their local-date partitions; the mart recomputes whole
-    recent days and rewrites only their partitions.
+    ``landed`` holds the raw rows since the last run; rows that an earlier run had
+    too change nothing.  They are staged once and stored by local date.  Dimensions
+    merge every member among them.  The fact recomputes readings in the lookback from
+    all staged readings of those dates; the mart recomputes whole recent days.  Both
+    read and rewrite only the partitions of those dates, so that a run costs what
+    its days cost.  A run that stopped is repaired by running it again.
     """
-    def strip(df):
-        return df.drop("fetch_date") if "fetch_date" in df.columns else df
-
-    parsed = _parsed_once(strip(raw))
-    member_parsed = staging.parse_payloads(strip(landed)) if landed is not None else parsed
-    member_stage = staging.stage_parsed(member_parsed)
+    staged = wh.stage_readings(incremental.keyed_readings(landed), as_of)
     refreshed = {}
-    for name, build, source in (("date", star.dim_date, member_stage),
-                                ("location", star.dim_location, member_parsed),
-                                ("units", star.dim_units, member_parsed)):
+    for name, build in (("date", star.dim_date), ("location", star.dim_location), ("units", star.dim_units)):
         key = incremental.DIMENSION_KEYS[name]
-        merged = incremental.refresh_dimension(wh.read(f"dim_{name}"), build(source), key)
-        wh.overwrite(f"dim_{name}", merged)
+        wh.overwrite(f"dim_{name}", incremental.refresh_dimension(wh.read(f"dim_{name}"), build(staged), key))
         refreshed[name] = wh.read(f"dim_{name}")
 
-    bound = dt.date.fromisoformat(as_of) - dt.timedelta(days=incremental.LOOKBACK_DAYS - 1)
-    recent = incremental.payloads_with_local_dates(parsed, bound)
-    updates = incremental.fact_updates(staging.stage_parsed(recent), as_of)
-    updates = wh.stage_copy(updates, "fact-updates")
+    updates = wh.stage_copy(incremental.keyed_fact_updates(wh.staged_readings(), as_of), "fact-updates")
     dates = incremental.dates_to_merge(wh.read("fact_readings"), updates)
     touched = wh.read_partitions("fact_readings", dates)
     merged_fact = incremental.refresh_fact(touched, updates.select(*touched.columns))
     wh.overwrite_partitions("fact_readings", merged_fact, covering=dates)
 
-    fact = wh.read("fact_readings")
-    star_rows = star.star_join(fact, refreshed["location"], refreshed["date"])
+    star_rows = star.star_join(incremental.recent_fact(wh.read("fact_readings"), as_of),
+                               refreshed["location"], refreshed["date"])
     trend_updates = incremental.trend_updates(star_rows, as_of, run_ts)
     trend_updates = wh.stage_copy(trend_updates, "trend-updates")
     days = [r[0] for r in trend_updates.select("reading_date").distinct().collect()]

@@ -13,11 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions.times import parse_label
-from stratus.operators.filters import as_date as _date
 from stratus.operators.filters import lookback
 from stratus.operators.upsert import upsert
 from stratus.plans import star
+from stratus.plans.staging import parse_payloads, stage_parsed
 
 # Days the fact and mart refreshes look back from the as-of date.
 LOOKBACK_DAYS = 3
@@ -44,21 +43,9 @@ def dimension_changes(targets: dict[str, DataFrame], refreshed: dict[str, DataFr
     return out
 
 
-def payloads_with_local_dates(parsed: DataFrame, low, high=None) -> DataFrame:
-    """Parsed payloads having an actual-hour label dated within ``[low, high]``.
-
-    A staging row's ``local_date`` is the date of one of slots 0-23, so this
-    keeps exactly the payloads that can yield staging rows in the range,
-    before any of them is unnested.
-    """
-    actual_labels = F.slice(F.col("hourly_time_array"), 1, 24)
-
-    def in_range(label):
-        d = F.to_date(parse_label(label))
-        cond = d >= _date(low)
-        return cond & (d <= _date(high)) if high is not None else cond
-
-    return parsed.where(F.exists(actual_labels, in_range))
+def keyed_readings(raw: DataFrame) -> DataFrame:
+    """Staging rows of raw payloads with their date, location and units keys."""
+    return star.resolve_keys(stage_parsed(parse_payloads(raw)))
 
 
 def fact_updates(stage: DataFrame, as_of, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -68,8 +55,21 @@ def fact_updates(stage: DataFrame, as_of, days: int = LOOKBACK_DAYS) -> DataFram
     (no upper bound), then picks the newest fetch per reading key.  The
     winner's ``local_date`` is carried for partitioned storage.
     """
-    recent = lookback(stage, "local_date", days, as_of, inclusive=False)
-    return star.fact_rows(star.resolve_keys(recent), extra=("local_date",))
+    return keyed_fact_updates(star.resolve_keys(stage), as_of, days)
+
+
+def keyed_fact_updates(keyed: DataFrame, as_of, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """``fact_updates`` from staging rows that have their keys already."""
+    return star.fact_rows(lookback(keyed, "local_date", days, as_of, inclusive=False), extra=("local_date",))
+
+
+def recent_fact(fact: DataFrame, as_of, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Fact rows that may belong to a mart day on or after ``as_of - days``.
+
+    A reading's day in its zone is its stored local date or, around a clock change,
+    the one beside it.  The filter spares reading older partitions.
+    """
+    return lookback(fact, "local_date", days + 2, as_of, inclusive=True)
 
 
 def dates_to_merge(fact: DataFrame, updates: DataFrame) -> list:
