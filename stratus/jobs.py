@@ -26,7 +26,7 @@ from stratus.functions.calendar import (
 from stratus.operators.filters import lookback, since_high_water
 from stratus.operators.upsert import upsert
 from stratus.plans import (
-    analytics, approx, forecasts, incremental, ingestion, models, quality, reports, staging, star,
+    analytics, approx, coverage, forecasts, incremental, ingestion, models, quality, reports, staging, star,
 )
 from stratus.session import reliable_checkpoint, scratch_dir
 from stratus.sources.raw import (
@@ -554,6 +554,11 @@ def mixed_units_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.mixed_units_days(_enriched(_raw(spark, tables_dir)))
 
 
+def unit_switch_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mart days that change when all readings are in one unit."""
+    return analytics.unit_switch_impact(_enriched(_raw(spark, tables_dir)))
+
+
 def split_site_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sites carrying more than one location key."""
     return analytics.split_site_keys(_dim_location(spark, tables_dir))
@@ -636,6 +641,16 @@ def forecast_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasts.forecast_accuracy(forecasts.forecast_pairs(_stage_f(spark, tables_dir)))
 
 
+def forecast_skill_by_lead_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast error per site and hours of lead."""
+    return forecasts.forecast_skill_by_lead(forecasts.forecast_pairs(_stage_f(spark, tables_dir)))
+
+
+def demand_outlook_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's forecast for a day against its last seven days."""
+    return forecasts.demand_outlook(_stage_f(spark, tables_dir), _site_days(spark, tables_dir))
+
+
 def forecast_bias_correction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-site linear correction from forecast to reported actual."""
     return forecasts.forecast_bias_correction(
@@ -730,6 +745,18 @@ def match_sites_to_locations_job(spark: SparkSession, tables_dir: str) -> DataFr
                                               _dim_location(spark, tables_dir))
 
 
+def site_daily_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours read, without a value and never fetched, per site and day."""
+    return coverage.site_daily_coverage(staging.parse_payloads(_raw(spark, tables_dir)))
+
+
+def backfill_requests_job(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Date ranges to fetch again per site, written as the loader's request list."""
+    requests = coverage.backfill_requests(
+        _sites(spark, tables_dir), match_sites_to_locations_job(spark, tables_dir), _stage(_raw(spark, tables_dir)), as_of)
+    return _export(spark, "backfill_requests", requests)
+
+
 # -------------------------------------------------------------------- approx
 
 def approx_distinct_locations_job(spark: SparkSession, tables_dir: str) -> DataFrame:

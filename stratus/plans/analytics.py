@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.times import utc_to_local
-from stratus.functions.units import to_fahrenheit
+from stratus.functions.units import CELSIUS_LABEL, to_fahrenheit
 from stratus.operators.runs import date_gaps, date_runs
 from stratus.functions.keys import surrogate_key
 
@@ -191,6 +191,25 @@ def mixed_units_days(star_units: DataFrame) -> DataFrame:
                          "location_sk", "date_sk", "units", "readings")
 
 
+def unit_switch_impact(star_units: DataFrame) -> DataFrame:
+    """Mart rows with Celsius readings, and their mean once all are in degrees F.
+
+    The mart averages values as they were recorded, whatever their unit.
+    ``star_units`` is ``star.enriched_fact`` output.
+    """
+    celsius = F.col("hourly_units_temperature_2m") == CELSIUS_LABEL
+    groups = readings_f(star_units).groupBy("location_sk", "date_sk", "date_actual", *SITE).agg(
+        F.count("temperature_2m_actual").alias("readings"),
+        F.count(F.when(celsius, F.col("temperature_2m_actual"))).alias("celsius_readings"),
+        F.avg("temperature_2m_actual").alias("avg_temperature"), F.avg("temp_f").alias("avg_f"),
+    ).where("celsius_readings > 0")
+    return groups.select(
+        surrogate_key(groups, ["location_sk", "date_sk"]).alias("trend_id"), F.col("date_actual").alias("reading_date"),
+        F.col("latitude").alias("location_latitude"), F.col("longitude").alias("location_longitude"),
+        "readings", "celsius_readings", "avg_temperature", "avg_f",
+        (F.col("avg_f") - F.col("avg_temperature")).alias("change_f"))
+
+
 def split_site_keys(locations: DataFrame) -> DataFrame:
     """Sites (coordinate pairs) carrying more than one location key."""
     sites = locations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())

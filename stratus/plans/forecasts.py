@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.payload import cast_double
-from stratus.functions.times import local_to_utc, parse_label, zone_is_valid
+from stratus.functions.times import local_date_of, local_to_utc, parse_label, zone_is_valid
 from stratus.functions.units import to_fahrenheit
 from stratus.operators.runs import segment_ordered
 from stratus.operators.unnest import unnest_paired
@@ -55,7 +55,7 @@ def forecast_pairs(stage_f: DataFrame) -> DataFrame:
     forecasts = stage_f.where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
         & F.col("time_forecast").isNotNull() & F.col("forecast_f").isNotNull()
-    ).select(*SITE, F.col("time_forecast").alias("time_actual"), "forecast_f")
+    ).select(*SITE, F.col("time_forecast").alias("time_actual"), "forecast_f", "fetch_time")
     return forecasts.join(reported_actuals(stage_f), SITE + ["time_actual"])
 
 
@@ -70,6 +70,47 @@ def forecast_accuracy(pairs: DataFrame) -> DataFrame:
     )
 
 
+def forecast_skill_by_lead(pairs: DataFrame) -> DataFrame:
+    """Per site and hours between fetch and forecast hour: errors of the forecasts.
+
+    Hours count up to the next whole one.  Forecasts of hours that had begun when
+    they were fetched, as backfills bring them, are left out.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.col("fetch_time"), F.col("time_actual"))
+    err = F.col("forecast_f") - F.col("actual_f")
+    return pairs.where(F.col("time_actual") > F.col("fetch_time")).groupBy(
+        *SITE, F.ceil(micros / 3.6e9).cast("int").alias("lead_hour")).agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg(err).alias("bias_f"), F.avg(F.abs(err)).alias("mae_f"),
+        F.sqrt(F.avg(err * err)).alias("rmse_f"))
+
+
+def demand_outlook(stage_f: DataFrame, days: DataFrame, window_days: int = 7) -> DataFrame:
+    """Each site's mean forecast of a day against its mean temperature just before.
+
+    ``stage_f`` is ``staged_f`` output without repeated raw rows, ``days`` holds daily
+    means per site (``analytics.site_days``).  Of a day's forecasts those of the latest
+    fetch count, leaving out fetches made after the day had ended at the site.
+    """
+    zone, known = F.col("timezone"), zone_is_valid(F.col("timezone"))
+    forecasts = stage_f.where(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+        & F.col("time_forecast").isNotNull() & F.col("forecast_f").isNotNull()).select(
+        *SITE, "fetch_time", "forecast_f", local_date_of(F.col("time_forecast"), zone, known).alias("forecast_date"),
+        local_date_of(F.col("fetch_time"), zone, known).alias("_fetched"))
+    by_fetch = forecasts.where(F.col("_fetched") <= F.col("forecast_date")).groupBy(
+        *SITE, "forecast_date", "fetch_time").agg(F.avg("forecast_f").alias("mean_f"))
+    latest = by_fetch.groupBy(*SITE, "forecast_date").agg(F.max_by("mean_f", "fetch_time").alias("forecast_avg_f"))
+    # Every past day counts towards the days that follow it: an equality join.
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(window_days)))
+    recent = days.where(F.col("avg_f").isNotNull()).select(*SITE, "reading_date", "avg_f", ahead.alias("_ahead")).groupBy(
+        *SITE, F.date_add("reading_date", F.col("_ahead")).alias("forecast_date")).agg(
+        F.avg("avg_f").alias("recent_avg_f"), F.count(F.lit(1)).alias("recent_days"))
+    return latest.join(recent, [*SITE, "forecast_date"], "left").select(
+        *SITE, "forecast_date", "forecast_avg_f", "recent_avg_f",
+        F.coalesce("recent_days", F.lit(0)).alias("recent_days"),
+        (F.col("forecast_avg_f") - F.col("recent_avg_f")).alias("change_f"))
+
+
 def forecast_bias_correction(pairs: DataFrame, min_pairs: int = 10) -> DataFrame:
     """Per site, least-squares line actual = intercept + slope * forecast."""
     f, a = F.col("forecast_f"), F.col("actual_f")

@@ -178,11 +178,13 @@ class Warehouse:
         writer.parquet(os.path.join(self.path(name), version))
         self._note(name, version)
 
-    def overwrite_partitions(self, name: str, df: DataFrame, covering=(), arrange=None) -> None:
+    def overwrite_partitions(self, name: str, df: DataFrame, covering=(), arrange=None,
+                             expected: dict | None = None) -> None:
         """Replace the partitions ``df`` holds rows for, and those in ``covering``.
 
         A partition that is covered but has no rows left is emptied.  ``arrange``
-        says how the rows are dealt to files, by default like any write.
+        says how the rows are dealt to files, by default like any write.  If
+        ``expected`` gives row counts by partition, other counts stop the switch.
         """
         schema, part = LAYERS[name]
         rows = df.select(*schema.fieldNames())
@@ -190,13 +192,15 @@ class Warehouse:
             return self.overwrite(name, rows)
         scratch = self._scratch(name)
         rows.write.parquet(scratch)  # reads the layer as it still is
-        self._finish_switch(name)
-        found = self.spark.read.schema(schema).parquet(scratch).select(F.col(part).cast("string")).distinct().collect()
-        dates = {None if d is None else str(d) for d in covering} | {r[0] for r in found}
+        self.finish_switch(name)
+        found = dict(self.spark.read.schema(schema).parquet(scratch).groupBy(part).count().collect())
+        if expected is not None and found != expected:
+            raise ValueError(f"the new files of {name} don't hold the rows of the old ones")
+        dates = {None if d is None else str(d) for d in {*covering, *found}}
         self._note(name, self._journal(name).version, scratch, list(dates))
-        self._finish_switch(name, arrange)
+        self.finish_switch(name, arrange)
 
-    def _finish_switch(self, name: str, arrange=None) -> None:
+    def finish_switch(self, name: str, arrange=None) -> None:
         """Bring the layer's own files up to date with a noted switch."""
         schema, part = LAYERS[name]
         entry = self._journal(name)
