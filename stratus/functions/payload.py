@@ -62,11 +62,14 @@ JSON_OPTIONS = {
 
 # A Python repr separates list items with ", " and keys from values with
 # ": ", so a None/True/False value always follows "[", ", " or ": ".  Plain
-# substring replacement (no regular expression) rewrites those spots.  Text
-# inside a string such as 'a, None' would be rewritten too; payload strings
-# (zone names, unit labels, hour labels, error reasons) do not hold such text.
+# substring replacement (no regular expression) rewrites those spots.
 PYTHON_TOKENS = {"None": "null", "True": "true", "False": "false"}
 _VALUE_PREFIXES = ("[", ", ", ": ")
+# A string that holds such a spot itself.  What follows a closing quote is never a
+# character other than these, so the quote is an opening one.
+_TOKEN_IN_STRING = r"'[^':,\]}][^']*?(?:\[|, |: )(?:None|True|False)"
+# A byte escape, which JSON lacks, after an even number of backslashes.
+_BYTE_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-f]{2})"
 
 
 def looks_python_literal(text: Column) -> Column:
@@ -78,17 +81,22 @@ def python_to_json_tokens(text: Column) -> Column:
     """Rewrite ``None``/``True``/``False`` value tokens of a Python literal.
 
     Quotes are left alone: the JSON reader accepts single-quoted strings.
-    Text that does not look like a Python literal passes through unchanged;
-    the boolean rewrites only run on text that holds such a token.
+    Text that does not look like a Python literal passes through unchanged.
     """
-    fixed = text
+    plain = F.when(F.contains(text, F.lit("\\x")), F.regexp_replace(text, _BYTE_ESCAPE, r"$1\\u00$2")).otherwise(text)
+    # Every other part between quotes is outside the strings.  Where a string is in
+    # double quotes, for the apostrophe in it, the parts can't be told apart.
+    parts = F.transform(F.split(plain, "'"), lambda part, i: F.when(i % 2 == 0, _json_tokens(part)).otherwise(part))
+    careful = text.rlike(_TOKEN_IN_STRING) & ~F.contains(text, F.lit('"'))
+    return F.when(looks_python_literal(text), F.when(careful, F.array_join(parts, "'")).otherwise(_json_tokens(plain))) \
+        .otherwise(text)
+
+
+def _json_tokens(text: Column) -> Column:
     for token, replacement in PYTHON_TOKENS.items():
-        step = fixed
         for prefix in _VALUE_PREFIXES:
-            step = F.replace(step, F.lit(prefix + token), F.lit(prefix + replacement))
-        fixed = step if token == "None" else F.when(F.contains(fixed, F.lit(token)), step) \
-            .otherwise(fixed)
-    return F.when(looks_python_literal(text), fixed).otherwise(text)
+            text = F.replace(text, F.lit(prefix + token), F.lit(prefix + replacement))
+    return text
 
 
 def _closed(text: Column) -> Column:
@@ -172,7 +180,7 @@ def normalized_json(text: Column) -> Column:
     re-serialisation); anything else is returned unchanged.
     """
     form = payload_form(text)
-    converted = F.coalesce(python_literal_to_json(text), F.to_json(parse_any(text)))
+    converted = F.coalesce(python_literal_to_json(F.when(looks_python_literal(text), text)), F.to_json(parse_any(text)))
     return F.when(form == "python", converted).otherwise(text)
 
 

@@ -31,14 +31,7 @@ def zone_is_valid(zone: Column) -> Column:
 
 def parse_label(label: Column) -> Column:
     """``yyyy-MM-ddTHH:mm`` wall-clock label to TIMESTAMP_NTZ; NULL if bad."""
-    def part(start: int, length: int) -> Column:
-        return F.substring(label, start, length).try_cast("int")
-
-    built = F.call_function(
-        "try_make_timestamp_ntz",
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), F.lit(0),
-    )
-    return F.when(label.rlike(LABEL_PATTERN), built)
+    return F.when(label.rlike(LABEL_PATTERN), label.try_cast("timestamp_ntz"))
 
 
 def local_to_utc(local_ntz: Column, zone: Column, zone_ok: Column | None = None) -> Column:

@@ -137,6 +137,7 @@ def publish_staging(raw: DataFrame, view_name: str = "stg_forecast_hourly") -> D
 def localize_times(parsed: DataFrame) -> DataFrame:
     """Distinct (timezone, label) pairs of payload hour labels, localized.
 
+    ``local_date`` is the label's date in any zone, known or not;
     ``utc_time`` is the label's wall time in the zone as a UTC instant and
     ``roundtrip_date`` its date back in the zone.  The distinct is taken
     before converting, so each pair is converted once.
@@ -150,7 +151,7 @@ def localize_times(parsed: DataFrame) -> DataFrame:
     utc = local_to_utc(local, zone, ok)
     return labels.select(
         "timezone", "label",
-        F.when(utc.isNotNull(), F.to_date(local)).alias("local_date"),
+        F.to_date(local).alias("local_date"),
         utc.alias("utc_time"),
         local_date_of(utc, zone, ok).alias("roundtrip_date"),
     )

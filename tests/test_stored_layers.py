@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratus import jobs
-from stratus.functions.payload import parse_payload, payload_form
+from stratus.functions.payload import normalized_json, parse_payload, payload_form
 from stratus.plans import ingestion, quality, staging, star
 from stratus.session import checkpoint_root
 from stratus.sources.raw import RAW_SCHEMA
@@ -89,6 +89,14 @@ def test_text_after_a_payload_makes_it_invalid(spark, text):
     assert rows[1].p.latitude == "1.0" and rows[1].form != "invalid"
 
 
+@pytest.mark.parametrize("zone", ["a\xa0b", "x, None", "x: True, [False", "it's", "back\\xa0slash", "é\x01"])
+def test_text_of_python_literals_is_kept(spark, zone):
+    text = repr({"timezone": zone, "elevation": None, "latitude": 1.0, "hourly": {"time": [None, zone]}})
+    df = spark.createDataFrame([(text,)], "t string")
+    first, again = df.select(parse_payload(df.t).alias("p"), parse_payload(normalized_json(df.t)).alias("q")).first()
+    assert first == again and (first.timezone, first.elevation, first.hourly.time) == (zone, None, [None, zone])
+
+
 def test_no_break_space_counts_as_empty(spark):
     df = spark.createDataFrame([("  ",)], "t string")
     assert df.select(quality.quarantine_reason(df.t)).first()[0] == "empty"
