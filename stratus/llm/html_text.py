@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from stratus.llm.tables import read_table
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
-_CLASS = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 _NAME_PART = re.compile(r"[a-z]+")
 
 #: Elements within a line of text; every other tag ends a block.
@@ -64,17 +64,22 @@ class Block(NamedTuple):
 
 def _opened(tag: str, attributes: str, parent: Element, number: int) -> Element:
     evidence, inside = parent.evidence, parent.in_content
+    values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes else {}
     names = set()
-    if attributes and tag not in ("html", "body"):
-        for found in _CLASS.findall(attributes):
-            words = _NAME_PART.findall("".join(found).lower())
+    if tag not in ("html", "body"):
+        for part in "class", "id", "role":
+            words = _NAME_PART.findall(values.get(part, "").lower())
             if not {"has", "with", "no"} & set(words):
                 names.update(words)
+    # An article is content whatever its subject: its names may speak of notices or
+    # comments.  Within other content, they tell reader comments and teasers.
+    named = tag not in CONTENT or inside or parent.evidence < 0
     if tag in CONTENT or "main" in names and not inside:
         evidence, inside = evidence + 4, True
-    if tag in BOILERPLATE or names & BOILERPLATE_NAMES or (tag == "header" or "header" in names) and not inside:
+    if tag in BOILERPLATE or named and names & BOILERPLATE_NAMES \
+            or (tag == "header" or "header" in names) and not inside:
         evidence -= 12
-    silent = parent.silent or tag in SILENT or bool(attributes and _HIDDEN.search(attributes))
+    silent = parent.silent or tag in SILENT or "hidden" in values or bool(_NOT_SHOWN.search(values.get("style", "")))
     return Element(tag, number, evidence, silent, inside)
 
 
@@ -105,9 +110,16 @@ def blocks(html: str) -> list[Block]:
             if any(e.tag == "a" for e in stack[-3:]):
                 linked += len(piece.strip())
 
-    while tag := _TAG.search(html, at):
+    # No tag ends after the last ">", however many seem to begin there.
+    last = html.rfind(">") + 1
+    comment = html.find("<!--", last)
+    if comment >= 0:
+        html = html[:comment]
+    while tag := _TAG.search(html, at, last):
         take(html[at:tag.start()])
         at = tag.end()
+        if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+            at = len(html)  # a comment that is never closed
         if not tag[2]:
             continue
         name = tag[2].lower()

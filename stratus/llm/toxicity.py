@@ -74,19 +74,22 @@ def best_segments(places: list[int], scores: list[float], cost: float = _COST) -
     """Maximal scoring segments ``(first, last, score)`` of a sequence in which
     only ``places`` score above zero and every other place costs ``cost``."""
     found: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum after
+    lower: list[int] = []  # for each of them, the nearest earlier one that starts lower
     total, at = 0.0, -1
     for place, score in zip(places, scores):
         before = total - cost * (place - at - 1)
         total, at = before + score, place
         first, low = place, before
         while True:
-            # The nearest earlier segment that starts lower than this one.
-            left = next((i for i in range(len(found) - 1, -1, -1) if found[i][2] < low), None)
-            if left is None or found[left][3] >= total:
+            left = len(found) - 1
+            while left >= 0 and found[left][2] >= low:
+                left = lower[left]
+            if left < 0 or found[left][3] >= total:
                 found.append((first, place, low, total))
+                lower.append(left)
                 break
             first, _, low, _ = found[left]
-            del found[left:]
+            del found[left:], lower[left:]
     return [(first, last, after - before) for first, last, before, after in found]
 
 

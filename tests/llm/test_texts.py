@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -202,3 +203,23 @@ def test_minimum_cut_matches_all_labellings():
 
         best = min(cost([bool(k >> i & 1) for i in range(n)]) for k in range(2**n))
         assert cost(html_text.minimum_cut(evidence, edges)) == pytest.approx(best)
+
+
+@pytest.mark.parametrize("attributes", ['title="the hidden valley"', 'class="md-flex hidden lg-block"',
+                                        'class="post category-notices"', 'class="product-search results"',
+                                        'id="comment-policy"'])
+def test_names_of_an_article_do_not_hide_it(attributes):
+    story = "A long story about the valley and its people. " * 5
+    page = f"<body><nav>Home</nav><article {attributes}><p>{story}</p><article class='comment'>{story}!</article></article>"
+    assert html_text.main_text(page) == story.strip()
+    assert html_text.main_text(f"<article hidden><p>{story}</p></article>") == ""
+
+
+def test_unclosed_tags_and_comments_take_little_time():
+    start = time.perf_counter()
+    assert html_text.main_text("<a " * 300_000) != "x"
+    assert html_text.main_text("<p>One two three four.</p><!-- never closed <b>x</b>") == html_text.main_text(
+        "<p>One two three four.</p>")
+    places = list(range(0, 10_000_000, 100))
+    assert len(toxicity.best_segments(places, [1.0] * len(places))) == len(places)
+    assert time.perf_counter() - start < 5
