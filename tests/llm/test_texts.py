@@ -174,6 +174,20 @@ def test_toxicity_on_held_out_rows(spark):
     assert [len(r.t.passages) > 0 for r in scored[:2]] == [True, False]
 
 
+def test_few_labels_teach_and_none_find_nothing(spark, medium_tables):
+    docs = spark.read.parquet(f"{medium_tables}/documents.parquet")
+    labels = spark.read.parquet(f"{medium_tables}/labels.parquet")
+    model = toxicity.fit(docs, labels)
+    score = toxicity.toxicity(docs.text, model)["score"]
+    found = (docs.where(toxicity.held_out(docs.doc_id)).select("doc_id", (score >= 0.3).cast("int").alias("p"))
+             .join(labels, "doc_id").groupBy("toxic").avg("p"))
+    shares = dict(found.collect())
+    assert shares[1] > 0.7 and shares[0] < 0.1
+    for none in (labels.limit(0), labels.where("toxic = 0")):
+        untaught = toxicity.fit(docs, none)
+        assert toxicity.without_toxic(docs, untaught).count() == docs.count()
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p><p>no";</script></head><body class="has-sidebar">
 <header><a href="/">Site</a></header><nav><ul><li><a href="/a">Menu</a></li></ul></nav>
 <div class="cookie-notice">We use cookies.</div>
