@@ -15,7 +15,7 @@ the index; this can only add candidates.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import product
 from re import _constants as op
@@ -54,6 +54,8 @@ ISSUER_RULES = (
 
 _MOST_STRINGS = 40
 _WORD = 62  # posting bits per long
+#: Matches handled together, so that a text with very many takes little time.
+_BLOCK = 200
 
 
 def mandatory_trigrams(pattern: str) -> list[set[frozenset[str]]]:
@@ -167,7 +169,6 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
         steps = F.zip_with(steps, sizes, lambda s, size: s.withField("size", size))
     else:
         steps = F.transform(steps, lambda s: s.withField("size", s["match"]))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
     def add(done: Column, step: Column) -> Column:
         begin = done["at"] + step["gap"]
@@ -180,7 +181,23 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
             F.when(step["size"] >= rule.least, F.concat(done["spans"], F.array(span)))
             .otherwise(done["spans"]).alias("spans"))
 
-    return F.reduce(steps, start, add, lambda done: done["spans"])
+    def located(before: Column, block: Column) -> Column:
+        at = F.reduce(before, F.lit(0), lambda n, step: n + step["gap"] + step["match"])
+        start = F.struct(at.alias("at"), F.array().cast(_SPANS).alias("spans"))
+        return F.reduce(block, start, add, lambda done: done["spans"])
+
+    return F.flatten(_by_block(steps, located))
+
+
+def _by_block(items: Column, work: Callable[[Column, Column], Column]) -> Column:
+    """Array of what ``work`` makes of each block of ``items`` and all items before it."""
+    def each(known: Column) -> Column:
+        last = F.greatest(F.floor((F.size(known) - 1) / _BLOCK), F.lit(0)).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda number: work(
+            F.slice(known, F.lit(1), number * _BLOCK), F.slice(known, number * _BLOCK + 1, F.lit(_BLOCK))))
+
+    # As an element of an array, ``items`` is computed once and not for each block.
+    return F.get(F.transform(F.array(items), each), F.lit(0))
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars",
@@ -189,15 +206,27 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", length_col: str = "n
     mask.  All rows and columns stay; ``length_col``, if there is one, gets the
     new length where a text has changed."""
     text, spans = F.col(text_col), F.col("__spans")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def add(done: Column, span: Column) -> Column:
-        fresh = F.concat(done["out"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(mask))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when((span["start"] >= done["at"]), fresh).otherwise(done["out"]).alias("out"))
+    def last_end(earlier: Column) -> Column:
+        return F.coalesce(F.array_max(F.transform(earlier, lambda span: span["end"])), F.lit(0))
+
+    def masked_block(before: Column, block: Column) -> Column:
+        begin = last_end(before)
+        # Finding a place takes time in proportion to it, so each block has its own piece of text.
+        piece = F.substring(text, begin + 1, F.greatest(F.element_at(block, -1)["start"] - begin, F.lit(0)))
+
+        def add(done: Column, span: Column) -> Column:
+            start, end = span["start"] - done["begin"], span["end"] - done["begin"]
+            fresh = F.concat(done["out"], F.substring(done["piece"], done["at"] + 1, start - done["at"]), F.lit(mask))
+            return F.struct(done["begin"].alias("begin"), done["piece"].alias("piece"),
+                            F.greatest(done["at"], end).alias("at"),
+                            F.when(start >= done["at"], fresh).otherwise(done["out"]).alias("out"))
+
+        first = F.struct(begin.alias("begin"), piece.alias("piece"), F.lit(0).alias("at"), F.lit("").alias("out"))
+        return F.reduce(block, first, add, lambda done: done["out"])
 
-    masked = F.reduce(spans, start, add, lambda done: F.concat(
-        done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    masked = F.concat(F.array_join(_by_block(spans, masked_block), ""),
+                      F.substring(text, last_end(spans) + 1, F.length(text)))
     found = with_secret_spans(docs, text_col, "__spans", rules)
     changed = found.withColumn(text_col, F.when(F.size(spans) > 0, masked).otherwise(text))
     if length_col in docs.columns:

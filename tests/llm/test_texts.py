@@ -103,6 +103,20 @@ def test_secret_spans_and_masks(spark):
     assert masked[9].text == "[secret]" and masked[5].text is None and masked[6].text == ""
 
 
+def test_very_many_secrets_in_one_text(spark):
+    # Made-up keys for the test.
+    text = "é ".join(f"password=abcdefgh{i:06d} and more" for i in range(30_000))
+    docs = numbered(spark, [text, "", None])
+    start = time.perf_counter()
+    rows = secrets.with_secret_spans(docs).collect()
+    assert [(s.start, s.end) for s in rows[0].spans] == [m.span() for m in re.finditer(r"password=\w+", text)]
+    assert [len(r.spans) for r in rows[1:]] == [0, 0]
+    masked = secrets.redact_secrets(docs).collect()
+    assert masked[0].text == re.sub(r"password=\w+", "[secret]", text)
+    assert [r.text for r in masked[1:]] == ["", None]
+    assert time.perf_counter() - start < 60
+
+
 def test_trigram_queries():
     assert secrets.mandatory_trigrams("AKIA[A-Z]+") == [{frozenset({"aki", "kia"})}]
     assert secrets.mandatory_trigrams("[0-9a-f]{32,}") == []
