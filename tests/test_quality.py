@@ -151,3 +151,9 @@ def test_schema_drift_matches_plain_python(spark, odd_tables):
                            r.missing_hourly, r.odd_length, r.extra_fields]
            for r in quality.payload_schema_drift(raw).collect()}
     assert got == want
+
+
+def test_validation_parses_each_payload_once(spark, odd_tables):
+    reasons = read_raw(spark, odd_tables).select(quality.quarantine_reason(F.col("raw_json_response")))
+    plan = reasons._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 2  # the payload and its hourly object
