@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.times import local_date_of
+from stratus.session import reliable_checkpoint
 
 SITE = ["latitude", "longitude"]
 MONTH_COLUMNS = [f"m{m:02d}" for m in range(1, 13)]
@@ -52,7 +53,7 @@ def site_climate_clusters(days: DataFrame, k: int = 5, seed: int = 7) -> DataFra
     per site with temperatures: its cluster, annual mean, warmest-minus-coldest
     month range and months observed.
     """
-    profiles = monthly_profiles(days)
+    profiles = reliable_checkpoint(monthly_profiles(days))  # training reads them many times
     assembled = VectorAssembler(inputCols=MONTH_COLUMNS, outputCol="_raw").transform(profiles)
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     scaled = scaler.fit(assembled).transform(assembled)
