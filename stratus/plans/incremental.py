@@ -60,7 +60,8 @@ def fact_updates(stage: DataFrame, as_of, days: int = LOOKBACK_DAYS) -> DataFram
 
 def keyed_fact_updates(keyed: DataFrame, as_of, days: int = LOOKBACK_DAYS) -> DataFrame:
     """``fact_updates`` from staging rows that have their keys already."""
-    return star.fact_rows(lookback(keyed, "local_date", days, as_of, inclusive=False), extra=("local_date",))
+    return star.enriched_fact(lookback(keyed, "local_date", days, as_of, inclusive=False)).select(
+        *star.FACT_COLUMNS, "local_date")
 
 
 def recent_fact(fact: DataFrame, as_of, days: int = LOOKBACK_DAYS) -> DataFrame:
