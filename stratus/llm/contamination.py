@@ -188,8 +188,10 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     Repeated documents are judged each on its own.  Matches of an item without an
     id count in ``n_hit`` only.  Other columns of both tables are ignored.
     """
-    index = stored(build_index(docs, id_col, text_col), "positional-index")
-    hits = find_phrases(index, items, item_id_col, item_text_col, width=width, slack=slack)
+    index = stored(build_index(docs, id_col, text_col), "positional-index", batch_bytes=_SEGMENT_BYTES)
+    # One segment at a time: a batch of many would take a task's whole share of the index.
+    hits = stored(find_phrases(index, items, item_id_col, item_text_col, width=width, slack=slack), "phrase-hits",
+                  batch_bytes=_SEGMENT_BYTES)
     found = hits.groupBy("segment", "doc").agg(
         F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items"),
         _covered(F.array_sort(F.collect_list(F.struct("first", "last")))).alias("n_hit"))

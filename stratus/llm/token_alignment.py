@@ -273,7 +273,8 @@ def token_links(docs: DataFrame, byte_level_file: str, piece_file: str, id_col:
     those whose tokens stand for other bytes than the text's; they get zeros and ''.
     Repeated documents count each on its own.  Other columns are ignored.
     """
-    runs = stored(link_runs(docs, id_col, text_col, byte_level_file, piece_file), "link-runs")
+    runs = stored(link_runs(docs, id_col, text_col, byte_level_file, piece_file), "link-runs",
+                  batch_bytes=_SEGMENT_BYTES)
     counts = count_pairs(runs)
     id_type = docs.schema[id_col].dataType.simpleString()
     # The counts of a part meet the runs of some dozens of segments at a time.

@@ -6,9 +6,12 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stratus.llm import contamination
+from stratus.llm.tables import stored
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 DOCS, ITEMS = "doc_id long, text string, item string", "item_id long, text string, doc_id string"
@@ -83,3 +86,15 @@ def test_report_digests_the_item_ids(spark, small_tables):
         n_words, n_hit, found = plain_hits(texts[r.doc_id], [(i.item_id, i.text) for i in items])
         digest = hashlib.sha256(",".join(found).encode()).hexdigest()
         assert tuple(r)[1:] == (n_words, n_hit, len(found), digest, n_hit > 0)
+
+
+def test_python_helpers_get_no_more_bytes_at_once_than_asked(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows]})
+
+    # Made-up rows of 100 kB each.
+    wide = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), F.lit(100_000)).alias("text"))
+    counted = stored(wide.mapInArrow(sizes, "rows long"), "batch-sizes", batch_bytes=1_000_000)
+    found = [r.rows for r in counted.collect()]
+    assert sum(found) == 40 and max(found) <= 11
