@@ -93,8 +93,8 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source"
              seed: int = 11) -> DataFrame:
     """One row per document id and source: how often the mix takes it, and when.
 
-    Columns: ``id``, ``source``, ``source_size``, ``target`` (words wanted from
-    the source), ``times`` and ``moments`` (one per time taken, from 0 to 1).
+    Columns: ``id``, ``source``, ``size``, ``source_size``, ``target`` (words wanted
+    from the source), ``times`` and ``moments`` (one per time taken, from 0 to 1).
     Sources stand in code point order, NULL last, and take the schedules of
     ``curriculum`` in turn.  Documents are taken whole.  A source is read through as
     often as its target allows; of a last, partial pass the large documents are
@@ -147,7 +147,7 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source"
     moments = F.lit(None).cast("array<double>")
     for kind, schedule in enumerate(curriculum):
         moments = F.when(F.col("kind") == kind, F.transform(shares, partial(moment, schedule))).otherwise(moments)
-    return chosen.select("id", "source", "source_size", "target",
+    return chosen.select("id", "source", "size", "source_size", "target",
                          (F.col("passes") + again.cast("int")).cast("int").alias("times"),
                          moments.alias("moments"))
 
@@ -157,25 +157,48 @@ def _same_source(rows: DataFrame, sources: DataFrame, how: str = "inner") -> Dat
     return rows.join(sources, F.col("source").eqNullSafe(F.col("__source")), how).drop("__source")
 
 
+def reading_order(plan: DataFrame) -> DataFrame:
+    """Where the documents of a plan lie in the mix, read from its first word to its last.
+
+    ``plan`` is that of ``plan_mix``.  Returns ``id``, ``source`` and ``starts``: for
+    each time that the document is taken, the words of the mix before it.  The mix is
+    sorted in parts; words are summed by part, and only within a part one by one.
+    """
+    order = ["moment", "id", "source"]
+    taken = stored(plan.select("id", "source", "size", F.explode("moments").alias("moment")).orderBy(*order)
+                   .withColumn("part", F.spark_partition_id()), "mix-order")
+    parts = taken.groupBy("part").agg(F.sum("size").alias("words"))  # one row per part
+    earlier = parts.select("part", (F.sum("words").over(W.orderBy("part")) - F.col("words")).alias("earlier"))
+    so_far = W.partitionBy("part").orderBy(*order).rowsBetween(W.unboundedPreceding, W.currentRow)
+    placed = taken.withColumn("inside", F.sum("size").over(so_far) - F.col("size")).join(F.broadcast(earlier), "part")
+    return placed.groupBy("id", "source").agg(
+        F.sort_array(F.collect_list(F.col("earlier") + F.col("inside"))).alias("starts"))
+
+
 def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
         **options) -> DataFrame:
     """The mixed corpus: rows of ``docs`` as often as the mix takes them, sorted
-    by the moment at which they are due.  Columns are those of ``docs``."""
+    by the moment at which they are due (the order of ``reading_order``).  Columns are those of ``docs``."""
     plan = stored(plan_mix(docs, id_col, source_col, text_col, **options).where("size(moments) > 0")
                   .select(F.col("id").alias("__id"), F.col("source").alias("__source"),
                           F.col("moments").alias("__moments")), "mix-plan")
     due = docs.join(plan, docs[id_col].eqNullSafe(F.col("__id")) & docs[source_col].eqNullSafe(F.col("__source")))
-    return (due.withColumn("__moment", F.explode("__moments")).orderBy("__moment", "__id")
+    return (due.withColumn("__moment", F.explode("__moments")).orderBy("__moment", "__id", "__source")
             .select(*(docs[c] for c in docs.columns)))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What a mix of 1.5 times all ``documents`` takes from each: sources weigh 5,
-    2 and 1 in turn, and none is read more than twice."""
+    """What a mix of 1.5 times all ``documents`` takes from each, and where it reads them:
+    sources weigh 5, 2 and 1 in turn, and none is read more than twice."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    plan = plan_mix(docs).withColumnsRenamed({"id": "__id", "source": "__source"})
+    plan = stored(plan_mix(docs), "mix-plan")
+    order = reading_order(plan).withColumnsRenamed({"id": "__id", "source": "__source"})
+    placed = plan.drop("size").join(order, F.col("id").eqNullSafe(F.col("__id"))
+                                    & F.col("source").eqNullSafe(F.col("__source")), "left").select(
+        F.col("id").alias("__id"), F.col("source").alias("__source"), "source_size", "target", "moments",
+        F.coalesce("starts", F.array().cast("array<bigint>")).alias("starts"))
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return (sized.join(plan, F.col("doc_id").eqNullSafe(F.col("__id"))
+    return (sized.join(placed, F.col("doc_id").eqNullSafe(F.col("__id"))
                        & F.col("source").eqNullSafe(F.col("__source")))
-            .select("doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"),
-                    "moments"))
+            .select("doc_id", "size", "source_size", "target", (F.size("starts") * F.col("size")).alias("taken"),
+                    "moments", "starts"))

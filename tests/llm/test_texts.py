@@ -142,6 +142,20 @@ def test_mix_meets_its_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(len(r.moments) for r in plan)
 
 
+def test_mix_is_read_in_the_order_of_its_moments(spark, tmp_path):
+    rows = [(i, f"s{i % 4}" if i % 5 else None, "w " * (i % 60)) for i in range(600)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    report = mixing.source_mix(spark, str(tmp_path)).collect()
+    assert len(report) == len(rows) and all(r.taken == len(r.starts) * r["size"] for r in report)
+    read = sorted((moment, r.doc_id, start, r["size"])
+                  for r in report for moment, start in zip(r.moments, r.starts, strict=True))
+    before = 0
+    for *_, start, size in read:
+        assert start == before
+        before += size
+    assert before == sum(r.taken for r in report)
+
+
 def test_documents_without_words_are_read_with_their_source(spark):
     rows = [(i, "a", text) for i, text in enumerate(["w " * 50, "w " * 40, None, "", " \n"])]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
