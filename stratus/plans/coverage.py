@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.times import parse_label
@@ -29,14 +29,17 @@ def site_daily_coverage(parsed: DataFrame) -> DataFrame:
     days = hours.where(label.isNotNull()).groupBy(*SITE, F.to_date(label).alias("local_date")).agg(
         F.bit_or(bit).alias("labelled"),
         F.bit_or(F.when(F.col("temperature_actual").try_cast("double").isNotNull(), bit).otherwise(0)).alias("read"))
-    calendar = days.groupBy(*SITE).agg(F.min("local_date").alias("first"), F.max("local_date").alias("last")).select(
-        *SITE, F.explode(F.sequence("first", "last")).alias("local_date"))
+    # Each day also stands for the days without a payload that follow it.
+    following = F.lead("local_date").over(Window.partitionBy(*SITE).orderBy("local_date"))
+    until = F.coalesce(F.date_sub(following, 1), F.col("local_date"))
+    calendar = days.withColumn("until", until).select(
+        *SITE, "labelled", "read", F.posexplode(F.sequence("local_date", "until")).alias("later", "local_date"))
 
     def count(bits):
-        return F.coalesce(F.bit_count(bits), F.lit(0)).cast("long")
+        return F.when(F.col("later") == 0, F.bit_count(bits)).otherwise(0).cast("long")
 
     labelled, read = count(F.col("labelled")), count(F.col("read"))
-    return calendar.join(days, [*SITE, "local_date"], "left").select(
+    return calendar.select(
         *SITE, "local_date", F.lit(HOURS_PER_DAY).cast("long").alias("hours_expected"), read.alias("hours_read"),
         (labelled - read).alias("hours_outage"), (F.lit(HOURS_PER_DAY) - labelled).alias("hours_missed"))
 

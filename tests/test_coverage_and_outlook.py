@@ -51,6 +51,11 @@ def test_site_hours_add_up(spark, odd_tables, parsed_rows):
     assert {tuple(r)[:3]: tuple(r)[3:] for r in jobs.site_daily_coverage_job(spark, odd_tables).collect()} == expected
 
 
+def test_coverage_parses_each_payload_once(spark, odd_tables):
+    plan = jobs.site_daily_coverage_job(spark, odd_tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
 def test_backfill_asks_for_every_hole(spark):
     site = "site_id long, latitude double, longitude double, timezone string, temperature_unit string, " \
            "hourly_variables array<string>, active boolean, added_at timestamp_ntz"
