@@ -56,6 +56,13 @@ def test_coverage_parses_each_payload_once(spark, odd_tables):
     assert plan.count("from_json(") == 1
 
 
+def test_backfill_requests_read_the_payloads_once(spark, odd_tables, monkeypatch):
+    reads = []
+    monkeypatch.setattr(jobs, "read_raw", lambda *args: reads.append(args) or read_raw(*args))
+    assert jobs.backfill_requests_job(spark, odd_tables).count() > 0
+    assert len(reads) == 1
+
+
 def test_backfill_asks_for_every_hole(spark):
     site = "site_id long, latitude double, longitude double, timezone string, temperature_unit string, " \
            "hourly_variables array<string>, active boolean, added_at timestamp_ntz"
