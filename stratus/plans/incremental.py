@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stratus.operators.filters import lookback
 from stratus.operators.upsert import upsert
 from stratus.plans import star
-from stratus.plans.staging import parse_payloads, stage_parsed
+from stratus.plans.staging import parse_payloads, payload_days
 
 # Days the fact and mart refreshes look back from the as-of date.
 LOOKBACK_DAYS = 3
@@ -43,9 +43,15 @@ def dimension_changes(targets: dict[str, DataFrame], refreshed: dict[str, DataFr
     return out
 
 
-def keyed_readings(raw: DataFrame) -> DataFrame:
-    """Staging rows of raw payloads with their date, location and units keys."""
-    return star.resolve_keys(stage_parsed(parse_payloads(raw)))
+def staged_days(raw: DataFrame) -> DataFrame:
+    """Staged readings of raw payloads, a row per payload and local date."""
+    return payload_days(parse_payloads(raw))
+
+
+def day_fact_updates(days: DataFrame, as_of, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """``fact_updates`` from staged readings that are a row per payload and local date."""
+    return star.newest_readings(lookback(days, "local_date", lookback_days, as_of, inclusive=False)).select(
+        *star.FACT_COLUMNS, "local_date")
 
 
 def fact_updates(stage: DataFrame, as_of, days: int = LOOKBACK_DAYS) -> DataFrame:

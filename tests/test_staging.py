@@ -182,3 +182,11 @@ def test_localize_times_matches_zoneinfo(spark, odd_tables):
     got = {(r.timezone, r.label): (r.local_date, r.utc_time, r.roundtrip_date)
            for r in staging.localize_times(staging.parse_payloads(raw)).collect()}
     assert got == want
+
+
+def test_payload_days_hold_the_staging_rows(spark, odd_tables):
+    raw = read_raw(spark, odd_tables)
+    days, stage = staging.payload_days(staging.parse_payloads(raw)), staging.stage_hourly(raw)
+    again = staging.hour_rows(days)
+    assert again.schema == stage.schema and days.count() * 20 < stage.count()
+    assert again.exceptAll(stage).count() == 0 and stage.exceptAll(again).count() == 0
