upsert_by_key: convert only the payloads of the days being merged

Symptom: merging five weeks of recomputed days into the mart cost as much CPU as building the whole mart.
Evidence: the stage that computes the updates took 88 task seconds over 222,247 payloads to pass on 16,054 rows; the date filter came after all hours were typed and converted between time zones.
Fix: payloads whose labels all lie before the merged days are left out right after parsing, by comparing label text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1966 -> 1570 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 90 -> 91 s, peak JVM execution memory of a task 311 -> 311 MB; at 6 GB of input CPU 13343 -> 6898 s, shuffle 10.96 -> 10.96 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 5.71 GB, longest task 219 -> 145 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 2360 -> 1183 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 106 -> 69 s, peak JVM execution memory of a task 311 -> 311 MB.

@@ -73,8 +73,10 @@ def _stage(raw: DataFrame) -> DataFrame:
     return staging.stage_hourly(raw)
 
 
-def _enriched(raw: DataFrame) -> DataFrame:
-    return star.newest_readings(staging.parse_payloads(raw))
+def _enriched(raw: DataFrame, since: dt.date | None = None) -> DataFrame:
+    """Newest readings; with ``since``, all from that local date on and maybe some before."""
+    parsed = staging.parse_payloads(raw)
+    return star.newest_readings(staging.labelled_since(parsed, since) if since else parsed)
 
 
 def _site_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,8 +154,11 @@ def _dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.dim_location(staging.parse_payloads(_raw(spark, tables_dir)))
 
 
-def _daily_trends(spark: SparkSession, tables_dir: str, run_ts: str = FULL_BUILD_RUN_TS):
-    return star.daily_trends(_enriched(_raw(spark, tables_dir)), run_ts)
+def _daily_trends(spark: SparkSession, tables_dir: str, run_ts: str = FULL_BUILD_RUN_TS,
+                  since: dt.date | None = None) -> DataFrame:
+    """The daily mart; with ``since``, only its days from that date on."""
+    trends = star.daily_trends(_enriched(_raw(spark, tables_dir), since), run_ts)
+    return trends.where(F.col("reading_date") >= F.lit(since)) if since else trends
 
 
 def dim_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,8 +361,7 @@ def upsert_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = star.daily_trends(_enriched(_raw_before(spark, tables_dir, MERGE_CUTOFF)),
                                MERGE_CUTOFF)
     # The merge reads the updates twice: for their keys and for their rows.
-    updates = reliable_checkpoint(_daily_trends(spark, tables_dir).where(
-        F.col("reading_date") >= F.lit(dt.date.fromisoformat(MERGE_FROM))))
+    updates = reliable_checkpoint(_daily_trends(spark, tables_dir, since=dt.date.fromisoformat(MERGE_FROM)))
     return upsert(target, updates, "trend_id")
 
 

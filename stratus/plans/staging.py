@@ -8,6 +8,8 @@ at scan speed on any number of executors.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -154,6 +156,16 @@ def typed_hours(parsed: DataFrame) -> DataFrame:
         "fetch_time", "insertion_source", *SITE_COLUMNS, F.transform(slots, typed).alias("hours"))
 
 
+def labelled_since(parsed: DataFrame, first: dt.date) -> DataFrame:
+    """Parsed payloads that may hold readings of local dates from ``first`` on.
+
+    Labels sort as text like their times, so none is converted here.  An hour that a
+    clock change leaves out is read as a later one, at most a day after its label.
+    """
+    earliest = F.lit((first - dt.timedelta(days=1)).isoformat())
+    return parsed.where(F.exists(F.slice("hourly_time_array", 1, SLOTS_PER_DAY), lambda label: label >= earliest))
+
+
 def payload_days(parsed: DataFrame) -> DataFrame:
     """``typed_hours`` with a row for each local date of a payload, most often one."""
     return typed_hours(parsed).select("*", F.explode(F.array_distinct("hours.local_date")).alias("local_date")).withColumn(

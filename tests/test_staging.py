@@ -190,3 +190,21 @@ def test_payload_days_hold_the_staging_rows(spark, odd_tables):
     again = staging.hour_rows(days)
     assert again.schema == stage.schema and days.count() * 20 < stage.count()
     assert again.exceptAll(stage).count() == 0 and stage.exceptAll(again).count() == 0
+
+
+def test_payloads_from_a_date_on_lose_no_reading(spark):
+    # Made-up payloads.  Samoa left out 30 December 2011: its hours are read as those of the 31st.
+    first = dt.date(2011, 12, 31)
+    days = [dt.date(2011, 12, d) for d in (20, 28, 29, 30, 31)] + [dt.date(2012, 1, 1)]
+    texts = [json.dumps(_payload(_labels(day, 48), [1.0] * 48, [5] * 48, zone="Pacific/Apia")) for day in days]
+    odd = [_payload(times, [1.0] * 48, [5] * 48) for times in (None, [], [None] * 24 + _labels(first, 24), ["bad", "2011-12-31T05:00"])]
+    parsed = staging.parse_payloads(_raw_df(spark, [*texts, *map(json.dumps, odd), None, "", "{}", texts[-1]]))
+    kept = staging.labelled_since(parsed, first)
+
+    def readings(payloads):
+        return _rows(staging.with_local_dates(staging.stage_parsed(payloads)).where(F.col("date_actual") >= F.lit(first)),
+                     [*STAGE, "date_actual"])
+
+    assert readings(kept) == readings(parsed)
+    assert len(readings(kept)) == 4 * 24 + 1
+    assert kept.count() == 5
