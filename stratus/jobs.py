dimension_lookup: date each list of hour labels once

Symptom: finding the dimension keys of readings spent more CPU on building the date dimension than on the lookups.
Evidence: on 22,161 payloads the stage behind the date dimension took 9 task seconds of 20; it typed and converted every hour of every payload to find 366 pairs of dates.
Fix: dates follow from a payload's zone and labels, which sites of a zone share, so distinct lists of labels are taken first and only those are converted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1962 -> 1153 s, shuffle 0.00 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.79 GB, longest task 85 -> 57 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 15522 -> 6538 s, shuffle 5.49 -> 5.62 GB, spill 0.40 -> 0.40 GB, read 6.14 -> 4.73 GB, longest task 434 -> 199 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2931 -> 1076 s, shuffle 0.00 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.79 GB, longest task 123 -> 58 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -253,7 +253,7 @@ def dimension_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging rows with date, location and units keys found by equality joins."""
     parsed = _parsed_once(_raw(spark, tables_dir))
     stage = staging.with_local_dates(staging.stage_parsed(parsed))
-    looked = star.lookup_keys(stage, star.dim_date(stage), star.dim_location(parsed),
+    looked = star.lookup_keys(stage, star.dim_date(staging.distinct_hours(parsed)), star.dim_location(parsed),
                               star.dim_units(parsed))
     return looked.select("fetch_time", "hourly_time", "local_date", "date_sk", "location_sk",
                          "units_sk", "temperature_2m_actual", "precipitation_probability_actual")

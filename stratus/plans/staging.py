@@ -193,6 +193,19 @@ def publish_staging(raw: DataFrame, view_name: str = "stg_forecast_hourly") -> D
     return staged
 
 
+def distinct_hours(parsed: DataFrame) -> DataFrame:
+    """Zones and UTC instants of all staging rows, for the date dimension.
+
+    They follow from a payload's zone and labels, which sites of a zone share, so each
+    such list of labels is converted once rather than for every payload.
+    """
+    labels = parsed.select("timezone", "hourly_time_array").distinct().withColumn("_zone_ok", zone_is_valid(F.col("timezone")))
+    hours = unnest_paired(labels, [("hourly_time_array", "time_actual", "time_forecast")], keep=["timezone", "_zone_ok"],
+                          length=SLOTS_PER_DAY, shift=SLOTS_PER_DAY)
+    return hours.select("timezone", "_zone_ok", *[
+        local_to_utc(parse_label(F.col(c)), F.col("timezone"), F.col("_zone_ok")).alias(c) for c in ("time_actual", "time_forecast")])
+
+
 def localize_times(parsed: DataFrame) -> DataFrame:
     """Distinct (timezone, label) pairs of payload hour labels, localized.
 
