@@ -208,3 +208,14 @@ def test_payloads_from_a_date_on_lose_no_reading(spark):
     assert readings(kept) == readings(parsed)
     assert len(readings(kept)) == 4 * 24 + 1
     assert kept.count() == 5
+
+
+def test_only_payloads_with_an_open_end_are_trimmed(spark):
+    # Made-up texts: white space and other text around an object.
+    texts = ['{"timezone": "UTC"}', ' {"timezone": "UTC"}', '{"timezone": "UTC"} \r\n\t', '{"timezone": "UTC"} x', '{"timezone": "UTC"} x}',
+             '{"timezone": "UTC"', "x}", "}", " ", "", None]
+    df = _raw_df(spark, texts)
+    assert [r.timezone for r in staging.parse_payloads(df).collect()] == ["UTC", "UTC", "UTC", None, "UTC", *[None] * 6]
+    # Trimming reads all of a text: it comes after the look at its last character.
+    plan = staging.parse_payloads(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("EndsWith(raw_json_response") < plan.index("trim(raw_json_response")
